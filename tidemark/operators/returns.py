@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from tidemark.functions import ratio
 from tidemark.operators.events import event_dates, join_on_days, day_table_size, phase_days
 
-by_symbol = Window.partitionBy("symbol").orderBy("date")
+
+
+def by_symbol():
+    """Each symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def daily_returns(curated: DataFrame) -> DataFrame:
     """symbol, date, category, prev_date, ret: adjusted-close return over the previous bar."""
-    prev_price = F.lag("adj_close").over(by_symbol)
-    prev_date = F.lag("date").over(by_symbol)
+    prev_price = F.lag("adj_close").over(by_symbol())
+    prev_date = F.lag("date").over(by_symbol())
     return (
         curated.select(
             "symbol", "date", "category",
@@ -33,7 +37,7 @@ def daily_returns(curated: DataFrame) -> DataFrame:
 
 def rolling_volatility(returns: DataFrame, bars: int = 20) -> DataFrame:
     """symbol, date, n_returns, vol_20: sample deviation of the last ``bars`` returns."""
-    frame = by_symbol.rowsBetween(-(bars - 1), Window.currentRow)
+    frame = by_symbol().rowsBetween(-(bars - 1), Window.currentRow)
     n_rows = F.count(F.lit(1)).over(frame)
     n_ret = F.count("ret").over(frame)
     sd = F.stddev_samp("ret").over(frame)
@@ -108,7 +112,7 @@ def event_horizon_returns(curated: DataFrame, catalog: DataFrame,
     """
     numbered = curated.select(
         "symbol", "date", "category", "adj_close",
-        F.row_number().over(by_symbol).alias("seq"),
+        F.row_number().over(by_symbol()).alias("seq"),
     )
     base = asof_prices(numbered, catalog, max_gap, before_anchor=True)
     # asof_prices keeps adj_close and category; fetch the base bar's number too.
@@ -306,10 +310,10 @@ def adjustment_changes(curated: DataFrame, tolerance: float = 1e-6) -> DataFrame
     rows = curated.where(F.col("adj_close").isNotNull() & (F.col("close") > 0)).select(
         "symbol", "date", (F.col("adj_close") / F.col("close")).alias("factor")
     )
-    prev = F.lag("factor").over(by_symbol)
+    prev = F.lag("factor").over(by_symbol())
     out = rows.select(
         "symbol", "date",
-        F.lag("date").over(by_symbol).alias("prev_date"),
+        F.lag("date").over(by_symbol()).alias("prev_date"),
         ratio(F.col("factor"), prev).alias("change"),
     )
     return out.where(F.col("prev_date").isNotNull() & (F.abs(F.col("change") - 1) > tolerance))
@@ -317,7 +321,7 @@ def adjustment_changes(curated: DataFrame, tolerance: float = 1e-6) -> DataFrame
 
 def volume_spikes(curated: DataFrame, lookback: int = 20, threshold: float = 3.0) -> DataFrame:
     """Bars whose volume is at least ``threshold`` times the mean of the previous ``lookback``."""
-    frame = by_symbol.rowsBetween(-lookback, -1)
+    frame = by_symbol().rowsBetween(-lookback, -1)
     rows = curated.select(
         "symbol", "date", "volume",
         F.avg("volume").over(frame).alias("avg_20"),
