@@ -99,3 +99,44 @@ def collect_quotes(batches: DataFrame, symbol_map: DataFrame) -> DataFrame:
     return rows.select(
         "date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"
     ).orderBy("symbol", "date")
+
+
+WIDE_SEPARATOR = "__"
+WIDE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
+
+
+def unpivot_wide_quotes(wide: DataFrame, symbols: list[str], date_col: str = "date") -> DataFrame:
+    """A wide quote table (``<symbol>__<field>`` columns) -> one row per symbol and date.
+
+    Symbols without any column are skipped; rows whose values are all NULL
+    are kept.  Field columns a symbol lacks are NULL.
+    """
+    cols = set(wide.columns)
+    structs = []
+    for sym in symbols:
+        names = {f: f"{sym}{WIDE_SEPARATOR}{f}" for f in WIDE_FIELDS}
+        if not any(n in cols for n in names.values()):
+            continue
+        structs.append(F.struct(
+            F.col(date_col).alias("date"),
+            *[(F.col(f"`{n}`") if n in cols else F.lit(None)).cast("double").alias(f) for f, n in names.items()],
+            F.lit(sym).alias("symbol"),
+        ))
+    if not structs:
+        raise ValueError("none of the requested symbols has columns in the batch")
+    return wide.select(F.inline(F.array(*structs)))
+
+
+def tag_single_symbol(df: DataFrame, symbol: str) -> DataFrame:
+    """Label a flat quote table (one symbol, no symbol column) with its symbol."""
+    return df.withColumn("symbol", F.lit(symbol))
+
+
+def union_quote_batches(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of quote tables, columns aligned by name (missing ones NULL)."""
+    if not frames:
+        raise ValueError("no quote batch to combine")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

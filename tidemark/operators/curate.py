@@ -164,3 +164,76 @@ def latest_snapshot_rows(raw: DataFrame) -> DataFrame:
         ).otherwise(F.col("_latest.snapshot")).alias("_snapshot")
     )
     return raw.join(F.broadcast(latest), raw["snapshot"] == latest["_snapshot"]).drop("_snapshot")
+
+
+# Column names providers and older snapshots use, mapped to the canonical ones.
+CANONICAL_NAMES = {
+    "Date": "date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
+    "Adj Close": "adj_close", "AdjClose": "adj_close", "Volume": "volume",
+}
+
+
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Rename provider-style columns ('Adj Close', 'Date', ...) to the canonical names."""
+    present = {old: new for old, new in CANONICAL_NAMES.items() if old in df.columns and new not in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def fill_missing_category(df: DataFrame) -> DataFrame:
+    """NULL category becomes 'uncategorized'."""
+    return df.withColumn("category", F.coalesce(F.col("category"), F.lit(UNCATEGORIZED)))
+
+
+def ensure_category(df: DataFrame, symbol_map: DataFrame | None = None) -> DataFrame:
+    """Give every bar a category.
+
+    A table that has a ``category`` column keeps it (NULL filled) and the map
+    is not consulted; one without it is joined with every listing of the map
+    (a symbol listed twice yields two rows); with no usable map every bar
+    is 'uncategorized'.
+    """
+    if "category" in df.columns:
+        return fill_missing_category(df)
+    if symbol_map is None:
+        return df.withColumn("category", F.lit(UNCATEGORIZED))
+    listings = symbol_map.select("symbol", F.col("category"))
+    return fill_missing_category(df.join(listings, "symbol", "left"))
+
+
+def ensure_category_from_file(df: DataFrame, path: str) -> DataFrame:
+    """``ensure_category`` with the map read from a JSON file.
+
+    A missing, empty or malformed map is not fatal: it is reported as a
+    warning and the bars become 'uncategorized'.
+    """
+    import warnings
+
+    from tidemark.sources.config import read_category_map
+
+    if "category" in df.columns:
+        return fill_missing_category(df)
+    try:
+        listings = read_category_map(df.sparkSession, path)
+        if listings.isEmpty():
+            raise ValueError("the category map is empty")
+    except Exception as exc:
+        warnings.warn(f"category map {path} unusable ({exc}); bars are left uncategorized", stacklevel=2)
+        return ensure_category(df)
+    return ensure_category(df, listings)
+
+
+def select_price(df: DataFrame) -> DataFrame:
+    """Add ``price``: the adjusted close column if the table has one, else close.
+
+    The choice is made per table, not per row, so a NULL adjusted close
+    stays NULL.
+    """
+    for name in ("adj_close", "AdjClose", "Adj Close", "close", "Close"):
+        if name in df.columns:
+            return df.withColumn("price", F.col(f"`{name}`"))
+    raise ValueError("the table has no close price column")
+
+
+def sort_bars(df: DataFrame) -> DataFrame:
+    """Bars in (symbol, date) order."""
+    return df.orderBy("symbol", "date")

@@ -118,29 +118,13 @@ def category_index_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_event_study(spark: SparkSession, base: str, catalog_root: str) -> DataFrame:
-    """Materialise raw snapshots under ``base`` into the curated table and the windows.
+    """Materialise the raw snapshots under ``base`` into curated prices and event windows.
 
-    Reads ``base``/raw, overwrites ``base``/curated/prices, rewrites
-    ``base``/curated/event_windows, and returns the stored row count of every
-    configured (slug, phase), empty ones included.  Every step overwrites
-    whole tables or partitions, so a rerun or a restart after a stop gives
-    the same result.  The catalog is validated before any work starts.
+    The catalog is the world_events table of ``catalog_root``; it is
+    validated before any work starts.  Returns the stored row count of
+    every configured (slug, phase).
     """
-    from tidemark.operators import curate
+    from tidemark.plans.pipeline import refresh
     from tidemark.sources import tables
 
-    base = base.rstrip("/")
-    cat = events.event_catalog(tables.world_events(spark, catalog_root))
-    events.validate_catalog(cat)
-    prices_path = f"{base}/curated/prices"
-    windows_path = f"{base}/curated/event_windows"
-    writers.write_curated_prices(curate.curate_prices(raw_io.read_raw_snapshots(spark, f"{base}/raw")), prices_path)
-    stored = raw_io.read_curated_prices(spark, prices_path)
-    writers.write_event_windows(events.event_windows(stored, cat), windows_path, stored, cat)
-    counts = raw_io.read_event_windows(spark, windows_path).groupBy("slug", "phase").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    configured = cat.select("slug", F.explode(F.array(*[F.lit(p) for p in events.PHASES])).alias("phase"))
-    return configured.join(counts, ["slug", "phase"], "left").select(
-        "slug", "phase", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    return refresh(spark, base, events.event_catalog(tables.world_events(spark, catalog_root)))
