@@ -118,6 +118,11 @@ def day_table_size(catalog: DataFrame, phases: list[str] | None = None) -> int:
     return int(n or 0)
 
 
+def catalog_size(catalog: DataFrame) -> int:
+    """Number of events in the catalog (one small action)."""
+    return catalog.select("anchor_date").count()
+
+
 def join_on_days(prices: DataFrame, days: DataFrame, size: int) -> DataFrame:
     """Equi-join prices to an expanded day table on ``date``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ratio
-from tidemark.operators.events import event_dates, join_on_days, day_table_size, phase_days
+from tidemark.operators.events import catalog_size, day_table_size, event_dates, join_on_days, phase_days
 
 
 
@@ -83,7 +83,8 @@ def asof_prices(curated: DataFrame, catalog: DataFrame, max_gap: int = 10,
         "slug", "anchor_date",
         F.explode(F.sequence(F.date_sub("anchor_date", max_gap), F.date_sub("anchor_date", last))).alias("date"),
     )
-    joined = curated.select("symbol", "date", "category", "adj_close").join(F.broadcast(days), "date")
+    size = catalog_size(catalog) * (max_gap + 1)
+    joined = join_on_days(curated.select("symbol", "date", "category", "adj_close"), days, size)
     pick = F.max(F.struct("date", "category", "adj_close")).alias("p")
     return joined.groupBy("slug", "symbol", "anchor_date").agg(pick).select(
         "slug", "symbol", "anchor_date",

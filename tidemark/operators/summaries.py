@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ratio
-from tidemark.operators.events import PHASES, phase_days
+from tidemark.operators.events import BROADCAST_DAY_LIMIT, PHASES, day_table_size, phase_days
 
 
 def index_by_phase(index: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
     """Index rows assigned to every phase whose range holds their date."""
     days = phase_days(catalog).select("slug", "phase", "date")
-    return index.join(F.broadcast(days), ["slug", "date"], how)
+    side = F.broadcast(days) if day_table_size(catalog) <= BROADCAST_DAY_LIMIT else days
+    return index.join(side, ["slug", "date"], how)
 
 
 def phase_summary(index: DataFrame, catalog: DataFrame) -> DataFrame:

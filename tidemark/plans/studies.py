@@ -94,7 +94,7 @@ def report_range_series(spark: SparkSession, root: str) -> DataFrame:
     ranges = events.report_ranges(catalog(spark, root))
     series = phase_index(spark, root)
     return (
-        series.join(F.broadcast(ranges), "slug")
+        series.join(ranges, "slug")
         .where(F.col("date").between(F.col("range_start"), F.col("range_end")))
         .select("slug", "category", "date", "mean_index")
         .orderBy("slug", "date", "category")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.curate import CURATED_COLUMNS
 from tidemark.operators.events import PHASES, phase_days
 
+WRITE_SALT = 16
+
 RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]
 
 
@@ -81,8 +83,11 @@ def write_event_windows(windows: DataFrame, root: str, curated: DataFrame, catal
     empty file, so no stale rows survive a rerun.
     """
     root = root.rstrip("/")
+    # Salting by symbol spreads one large (event, phase) over several tasks
+    # while bounding the files per partition folder to WRITE_SALT.
+    salt = F.pmod(F.xxhash64("symbol"), F.lit(WRITE_SALT))
     (
-        windows.repartition("slug", "phase")
+        windows.repartition("slug", "phase", salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slug", "phase")
