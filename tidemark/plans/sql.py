@@ -642,3 +642,97 @@ REFERENCE_SQL.update({
     "category_phase_pivot": CATEGORY_PHASE_PIVOT_SQL,
     "index_drawdowns": INDEX_DRAWDOWNS_SQL,
 })
+
+TYPED_RAW_BARS_SQL = """
+SELECT snapshot, fetched_at, date,
+       CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END AS trade_date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+       CASE WHEN isnan(volume) THEN NULL ELSE CAST(trunc(volume) AS BIGINT) END AS volume,
+       symbol, category
+FROM price_bars"""
+
+CURATE_LATEST_SNAPSHOT_SQL = "WITH latest AS (SELECT arg_max(snapshot, (fetched_at, snapshot)) AS s FROM price_bars), " + (
+    CURATED_CTE.replace("FROM price_bars\n  WHERE", "FROM price_bars\n  WHERE snapshot = (SELECT s FROM latest) AND")
+) + " SELECT * FROM curated"
+
+COLLECT_QUOTES_SQL = """
+WITH rows AS (
+  SELECT CAST(timezone('UTC', date) AS DATE) AS date,
+         unnest(symbols) AS symbol, unnest(open) AS open, unnest(high) AS high, unnest(low) AS low,
+         unnest(close) AS close, unnest(adj_close) AS adj_close, unnest(volume) AS volume
+  FROM quote_batches
+),
+mapped AS (SELECT symbol, arg_max(category, position) AS category FROM symbol_map GROUP BY symbol)
+SELECT r.date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       r.symbol, coalesce(m.category, 'uncategorized') AS category
+FROM rows r LEFT JOIN mapped m USING (symbol)"""
+
+CATEGORY_SERIES_SQL = _with(CURATED_CTE, CATALOG_CTE, INDEX_CTE) + """
+SELECT date, mean_index FROM idx
+WHERE slug = 'global-lockdown-declared' AND category = 'technology' ORDER BY date"""
+
+REPORT_RANGE_SERIES_SQL = PHASE_INDEX_SQL.replace("SELECT slug, category, date,\n       arg_min_null", """, ranges AS (
+  SELECT slug,
+         CAST(date_trunc('month', anchor_date)
+              - INTERVAL (CASE WHEN day(anchor_date) = 1 THEN 2 ELSE 1 END) MONTH AS DATE) AS range_start,
+         CAST(last_day(end_date
+              + INTERVAL (CASE WHEN end_date = last_day(end_date) THEN 2 ELSE 1 END) MONTH) AS DATE) AS range_end
+  FROM catalog
+),
+stitched AS (
+SELECT slug, category, date,
+       arg_min_null""") + """
+)
+SELECT s.slug, s.category, s.date, s.mean_index FROM stitched s JOIN ranges r USING (slug)
+WHERE s.date BETWEEN r.range_start AND r.range_end ORDER BY s.slug, s.date, s.category"""
+
+WITHIN_CATEGORY_CORRELATIONS_SQL = _with(CURATED_CTE, RETURNS_CTE) + """,
+labelled AS (
+  SELECT r.symbol, r.date, r.ret, l.category
+  FROM returns r JOIN (SELECT symbol, arg_max(category, date) AS category FROM returns GROUP BY symbol) l
+  USING (symbol)
+  WHERE r.ret IS NOT NULL
+)
+SELECT a.category, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+       CASE WHEN stddev_samp(a.ret) > 0 AND stddev_samp(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
+FROM labelled a JOIN labelled b ON a.category = b.category AND a.date = b.date AND a.symbol < b.symbol
+GROUP BY a.category, a.symbol, b.symbol HAVING count(*) >= 60"""
+
+CATEGORY_INDEX_CORRELATIONS_SQL = _with(CURATED_CTE, CATALOG_CTE, INDEX_CTE) + """,
+cats AS (SELECT DISTINCT slug, category FROM idx),
+pairs AS (
+  SELECT a.slug, a.category AS category_a, b.category AS category_b
+  FROM cats a JOIN cats b ON a.slug = b.slug AND a.category < b.category
+),
+stats AS (
+  SELECT x.slug, x.category AS category_a, y.category AS category_b, count(*) AS n,
+         corr(x.mean_index, y.mean_index) AS c,
+         stddev_samp(x.mean_index) AS sx, stddev_samp(y.mean_index) AS sy
+  FROM idx x JOIN idx y ON x.slug = y.slug AND x.date = y.date AND x.category < y.category
+  WHERE x.mean_index IS NOT NULL AND y.mean_index IS NOT NULL
+  GROUP BY x.slug, x.category, y.category
+)
+SELECT p.slug, p.category_a, p.category_b, coalesce(s.n, 0) AS n_days,
+       CASE WHEN s.n >= 3 AND s.sx > 0 AND s.sy > 0 THEN s.c END AS corr
+FROM pairs p LEFT JOIN stats s USING (slug, category_a, category_b)"""
+
+REFERENCE_SQL.update({
+    "typed_raw_bars": TYPED_RAW_BARS_SQL,
+    "curate_latest_snapshot": CURATE_LATEST_SNAPSHOT_SQL,
+    "collect_quotes": COLLECT_QUOTES_SQL,
+    "category_series": CATEGORY_SERIES_SQL,
+    "report_range_series": REPORT_RANGE_SERIES_SQL,
+    "within_category_correlations": WITHIN_CATEGORY_CORRELATIONS_SQL,
+    "category_index_correlations": CATEGORY_INDEX_CORRELATIONS_SQL,
+})
