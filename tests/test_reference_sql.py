@@ -63,6 +63,7 @@ JOBS = {
     "report_range_series": studies.report_range_series,
     "within_category_correlations": measures.within_category_correlations,
     "category_index_correlations": studies.category_index_correlations,
+    "category_event_impact": studies.category_event_impact,
 }
 
 

@@ -63,3 +63,24 @@ def index_drawdowns(index: DataFrame) -> DataFrame:
         F.col("m.peak_date").alias("peak_date"),
         F.col("m.date").alias("trough_date"),
     )
+
+
+def category_event_impact(pivot: DataFrame, car: DataFrame) -> DataFrame:
+    """Per (slug, category): how far the index moved from before to after the event.
+
+    Joins the per-phase index averages with the cumulative abnormal returns
+    of the category's symbols: impact_points is post_avg - pre_avg (index
+    points on the event-scope base of 100), car_symbols and mean_car_post
+    describe the market-adjusted view of the same move.  Both inputs are
+    per (event, category) or per (event, symbol) aggregates.
+    """
+    cars = car.where(F.col("car_post").isNotNull()).groupBy("slug", "category").agg(
+        F.count(F.lit(1)).alias("car_symbols"),
+        F.avg("car_post").alias("mean_car_post"),
+    )
+    return pivot.join(cars, ["slug", "category"], "left").select(
+        "slug", "category", "pre_avg", "post_avg",
+        (F.col("post_avg") - F.col("pre_avg")).alias("impact_points"),
+        F.coalesce("car_symbols", F.lit(0)).cast("bigint").alias("car_symbols"),
+        "mean_car_post",
+    )

@@ -736,3 +736,20 @@ REFERENCE_SQL.update({
     "within_category_correlations": WITHIN_CATEGORY_CORRELATIONS_SQL,
     "category_index_correlations": CATEGORY_INDEX_CORRELATIONS_SQL,
 })
+
+CATEGORY_EVENT_IMPACT_SQL = _with(CURATED_CTE, RETURNS_CTE, CATALOG_CTE, INDEX_CTE, ABNORMAL_CTE, CAR_CTE) + """,
+phase_avgs AS (
+  SELECT slug, category,
+         avg(mean_index) FILTER (WHERE phase = 'pre') AS pre_avg,
+         avg(mean_index) FILTER (WHERE phase = 'post') AS post_avg
+  FROM idx_phase GROUP BY slug, category
+),
+cars AS (
+  SELECT slug, category, count(*) AS car_symbols, avg(car_post) AS mean_car_post
+  FROM car WHERE car_post IS NOT NULL GROUP BY slug, category
+)
+SELECT p.slug, p.category, p.pre_avg, p.post_avg, p.post_avg - p.pre_avg AS impact_points,
+       coalesce(c.car_symbols, 0) AS car_symbols, c.mean_car_post
+FROM phase_avgs p LEFT JOIN cars c USING (slug, category)"""
+
+REFERENCE_SQL["category_event_impact"] = CATEGORY_EVENT_IMPACT_SQL

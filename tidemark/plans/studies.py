@@ -128,3 +128,10 @@ def refresh_event_study(spark: SparkSession, base: str, catalog_root: str) -> Da
     from tidemark.sources import tables
 
     return refresh(spark, base, events.event_catalog(tables.world_events(spark, catalog_root)))
+
+
+def category_event_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per event and category: index move from the pre to the post phase, next to the mean post CAR."""
+    from tidemark.plans.measures import cumulative_abnormal_returns
+
+    return summaries.category_event_impact(category_phase_pivot(spark, root), cumulative_abnormal_returns(spark, root))
