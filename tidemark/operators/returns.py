@@ -75,7 +75,8 @@ def asof_prices(curated: DataFrame, catalog: DataFrame, max_gap: int = 10,
 
     On or before the anchor by default; strictly before it with
     ``before_anchor``.  An as-of join done as an equi-join: each anchor is
-    expanded to the ``max_gap + 1`` candidate days, which are broadcast.
+    expanded to the ``max_gap + 1`` candidate days, broadcast when their
+    checked count is small.
     Columns: slug, symbol, anchor_date, asof_date, category, adj_close.
     """
     last = 1 if before_anchor else 0
