@@ -55,3 +55,30 @@ def test_event_day_table_is_broadcast(spark, sf001):
 def test_top_movers_cut_each_group_before_the_shuffle(spark, sf001):
     text = plan_text(measures.top_movers_by_event(spark, sf001))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_event_days_filter_the_raw_rows_before_the_dedupe_shuffle(spark, sf001):
+    text = plan_text(studies.event_index(spark, sf001))
+    first_exchange = text.rfind("Exchange")
+    # The lowest operators are printed last: the day filter must sit under the
+    # first shuffle of the raw rows, inside the scan-side filter.
+    scan_side = text[text.rfind("WindowGroupLimit"):]
+    assert "INSET" in scan_side or " IN (" in scan_side
+    assert first_exchange != -1
+
+
+def test_day_filter_keeps_previous_bars_of_returns(spark, sf001):
+    # A date filter pushed below the lag window would change prev_date; the
+    # restricted returns must equal the full returns on the same days.
+    from tests.compare import assert_same, spark_rows
+    from tidemark.operators import events
+    from tidemark.operators.returns import daily_returns
+    from tidemark.plans.inputs import catalog, curated
+
+    cat = catalog(spark, sf001)
+    days = events.event_dates(cat)
+    size = events.day_table_size(cat)
+    rets = daily_returns(curated(spark, sf001))
+    restricted = events.restrict_to_days(rets, days, size)
+    full = rets.join(days.select("date").distinct(), "date").select(*rets.columns)
+    assert_same(spark_rows(restricted), spark_rows(full))

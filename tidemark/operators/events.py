@@ -26,6 +26,11 @@ PHASES = ["pre", "during", "post"]
 # shuffle instead of being broadcast to every executor.
 BROADCAST_DAY_LIMIT = 2_000_000
 
+# Up to this many distinct event days are pushed into the price plan as an
+# IN-list: a bar outside every event window is never used by a window job,
+# so it is dropped before curation shuffles it.
+DAY_FILTER_LIMIT = 20_000
+
 
 def event_catalog(events: DataFrame) -> DataFrame:
     """Validate and key the catalog: slug, name, anchor_date, window_days, end_date.
@@ -118,6 +123,32 @@ def day_table_size(catalog: DataFrame, phases: list[str] | None = None) -> int:
     return int(n or 0)
 
 
+def event_day_list(days: DataFrame, size: int) -> list | None:
+    """The distinct dates of a day table, when its checked size allows listing them."""
+    if size > BROADCAST_DAY_LIMIT:
+        return None
+    dates = days.agg(F.array_sort(F.collect_set("date")).alias("d")).first()["d"] or []
+    return dates if len(dates) <= DAY_FILTER_LIMIT else None
+
+
+def restrict_to_days(prices: DataFrame, days: DataFrame, size: int) -> DataFrame:
+    """Keep only rows dated on a day of ``days`` (a no-op when the list would be too long).
+
+    The predicate is on ``date`` alone, so Spark pushes it below the
+    de-duplication window of curation (date is one of its partition keys) and
+    unused history is filtered before any shuffle; it stops, correctly,
+    under windows that order by date, such as returns.
+    """
+    dates = event_day_list(days, size)
+    if dates is None:
+        return prices
+    if not dates:
+        return prices.where(F.lit(False))
+    # One SQL expression instead of one literal per date keeps plan building cheap.
+    listed = ", ".join(f"DATE'{d.isoformat()}'" for d in dates)
+    return prices.where(F.expr(f"`date` IN ({listed})"))
+
+
 def catalog_size(catalog: DataFrame) -> int:
     """Number of events in the catalog (one small action)."""
     return catalog.select("anchor_date").count()
@@ -141,7 +172,8 @@ def window_rows(curated: DataFrame, catalog: DataFrame, phases: list[str] | None
     ``anchor_date`` and ``window_days`` for the index operators.
     """
     days = phase_days(catalog, phases)
-    return join_on_days(curated, days, day_table_size(catalog, phases))
+    size = day_table_size(catalog, phases)
+    return join_on_days(restrict_to_days(curated, days, size), days, size)
 
 
 def event_windows(curated: DataFrame, catalog: DataFrame) -> DataFrame:

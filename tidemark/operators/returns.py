@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ratio
-from tidemark.operators.events import catalog_size, day_table_size, event_dates, join_on_days, phase_days
+from tidemark.operators.events import (
+    catalog_size,
+    day_table_size,
+    event_dates,
+    join_on_days,
+    phase_days,
+    restrict_to_days,
+)
 
 
 
@@ -85,7 +92,8 @@ def asof_prices(curated: DataFrame, catalog: DataFrame, max_gap: int = 10,
         F.explode(F.sequence(F.date_sub("anchor_date", max_gap), F.date_sub("anchor_date", last))).alias("date"),
     )
     size = catalog_size(catalog) * (max_gap + 1)
-    joined = join_on_days(curated.select("symbol", "date", "category", "adj_close"), days, size)
+    prices = restrict_to_days(curated.select("symbol", "date", "category", "adj_close"), days, size)
+    joined = join_on_days(prices, days, size)
     pick = F.max(F.struct("date", "category", "adj_close")).alias("p")
     return joined.groupBy("slug", "symbol", "anchor_date").agg(pick).select(
         "slug", "symbol", "anchor_date",
@@ -235,7 +243,8 @@ def abnormal_returns(returns: DataFrame, catalog: DataFrame) -> DataFrame:
     priced = returns.where(F.col("ret").isNotNull())
     market = market_returns(priced)
     days = event_dates(catalog)
-    rows = join_on_days(priced.select("symbol", "date", "category", "ret"), days, day_table_size(catalog))
+    size = day_table_size(catalog)
+    rows = join_on_days(restrict_to_days(priced.select("symbol", "date", "category", "ret"), days, size), days, size)
     return rows.join(market, "date").select(
         "slug", "symbol", "date", "category", "ret", "market_ret",
         (F.col("ret") - F.col("market_ret")).alias("ar"),
