@@ -29,12 +29,12 @@ def test_rerun_clears_phases_that_became_empty_and_keeps_other_events(spark):
     first = events.event_catalog(spark.createDataFrame(
         [("Keep", "2020-03-05", 2, None), ("Move", "2020-03-10", 2, None)], SCHEMA))
     cur = curated_rows(spark, days)
-    writers.write_event_windows(events.event_windows(cur, first), root, cur, first)
+    writers.write_event_windows(events.event_windows(cur, first), root, first)
     before = raw_io.read_event_windows(spark, root)
     assert before.where("slug = 'move'").count() == 5
     # The second run only configures 'move', now anchored where no bars exist.
     second = events.event_catalog(spark.createDataFrame([("Move", "2021-03-10", 2, None)], SCHEMA))
-    writers.write_event_windows(events.event_windows(cur, second), root, cur, second)
+    writers.write_event_windows(events.event_windows(cur, second), root, second)
     after = raw_io.read_event_windows(spark, root)
     assert after.where("slug = 'move'").count() == 0
     assert after.where("slug = 'keep'").count() == before.where("slug = 'keep'").count() == 5

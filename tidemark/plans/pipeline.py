@@ -56,7 +56,7 @@ def refresh(spark: SparkSession, base: str, catalog: DataFrame) -> DataFrame:
     raw = raw_io.read_raw_snapshots(spark, f"{base}/raw")
     writers.write_curated_prices(curate.curate_prices(raw), prices_path)
     stored = raw_io.read_curated_prices(spark, prices_path)
-    writers.write_event_windows(events.event_windows(stored, catalog), windows_path, stored, catalog)
+    writers.write_event_windows(events.event_windows(stored, catalog), windows_path, catalog)
     counts = raw_io.read_event_windows(spark, windows_path).groupBy("slug", "phase").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -38,7 +38,7 @@ def build_event_windows(spark: SparkSession, root: str, out: str | None = None)
     cat = catalog(spark, root)
     events.validate_catalog(cat)
     cur = curated(spark, root)
-    writers.write_event_windows(events.event_windows(cur, cat), out, cur, cat)
+    writers.write_event_windows(events.event_windows(cur, cat), out, cat)
     return raw_io.read_event_windows(spark, out)
 
 

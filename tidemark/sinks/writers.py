@@ -15,13 +15,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.curate import CURATED_COLUMNS
-from tidemark.operators.events import PHASES, phase_days
-
-WRITE_SALT = 16
+from tidemark.operators.events import PHASES
 
 RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]
 
@@ -74,37 +73,42 @@ def write_quarantine(rejected: DataFrame, path: str) -> str:
     return path
 
 
-def write_event_windows(windows: DataFrame, root: str, curated: DataFrame, catalog: DataFrame) -> str:
+def write_event_windows(windows: DataFrame, root: str, catalog: DataFrame) -> str:
     """Write window rows partitioned by slug and phase.
 
     Partitions written by this run replace their old contents (dynamic
     overwrite); partitions of events not in the catalog are left untouched.
-    Every configured phase that has no rows now is overwritten with an
-    empty file, so no stale rows survive a rerun.
+    A configured phase whose folder exists from an earlier run but has no
+    rows now is overwritten with an empty file, so no stale rows survive a
+    rerun.  Only then are the window rows kept (persisted) for the check.
     """
     root = root.rstrip("/")
-    # Salting by symbol spreads one large (event, phase) over several tasks
-    # while bounding the files per partition folder to WRITE_SALT.
-    salt = F.pmod(F.xxhash64("symbol"), F.lit(WRITE_SALT))
+    spark = windows.sparkSession
+    configured = catalog.select(
+        "slug", F.explode(F.array(*[F.lit(p) for p in PHASES])).alias("phase")
+    ).collect()
+    existing = {
+        (r["slug"], r["phase"]) for r in configured
+        if path_exists(spark, f"{root}/slug={r['slug']}/phase={r['phase']}")
+    }
+    if existing:
+        windows = windows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Rebalance clusters rows by (slug, phase) so each folder gets few files,
+    # while adaptive execution splits an oversized (event, phase) across
+    # tasks and merges tiny ones.
     (
-        windows.repartition("slug", "phase", salt)
+        windows.hint("rebalance", "slug", "phase")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slug", "phase")
         .parquet(root)
     )
-    days = phase_days(catalog).select("slug", "phase", "date")
-    configured = catalog.select("slug", F.explode(F.array(*[F.lit(p) for p in PHASES])).alias("phase"))
-    filled = curated.select("date").distinct().join(days, "date").select("slug", "phase").distinct()
-    empty = configured.join(filled, ["slug", "phase"], "left_anti").collect()
-    data_cols = [c for c in windows.columns if c not in ("slug", "phase")]
-    blank = windows.select(*data_cols).limit(0)
-    spark = windows.sparkSession
-    for row in empty:
-        target = f"{root}/slug={row['slug']}/phase={row['phase']}"
-        # Only a partition left over from an earlier run can hold stale rows.
-        if path_exists(spark, target):
-            blank.write.mode("overwrite").parquet(target)
+    if existing:
+        filled = {(r["slug"], r["phase"]) for r in windows.select("slug", "phase").distinct().collect()}
+        blank = windows.select(*[c for c in windows.columns if c not in ("slug", "phase")]).limit(0)
+        for slug, phase in sorted(existing - filled):
+            blank.write.mode("overwrite").parquet(f"{root}/slug={slug}/phase={phase}")
+        windows.unpersist()
     return root
 
 
