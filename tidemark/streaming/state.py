@@ -1,0 +1,36 @@
+"""Per-symbol freshness state, kept in Spark's state store between micro-batches."""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with the tasks so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "symbol string, latest_date date, first_seen timestamp, snapshots long"
+STATE_SCHEMA = "latest_date date, first_seen timestamp, snapshots long"
+
+
+def update_freshness(key, frames, state):
+    """Fold a micro-batch of one symbol's cleaned rows into its freshness state.
+
+    The newest date wins; on a tie the earlier first arrival is kept.
+    Snapshots arrive whole, so distinct snapshots add up across batches.
+    """
+    batch = pd.concat(list(frames), ignore_index=True)
+    latest = batch["date"].max()
+    first = batch.loc[batch["date"] == latest, "fetched_at"].min()
+    count = int(batch["snapshot"].nunique())
+    if state.exists:
+        old_latest, old_first, old_count = state.get
+        count += int(old_count)
+        if old_latest > latest:
+            latest, first = old_latest, old_first
+        elif old_latest == latest:
+            first = min(pd.Timestamp(first), pd.Timestamp(old_first))
+    state.update((latest, pd.Timestamp(first).to_pydatetime(), count))
+    yield pd.DataFrame({"symbol": [key[0]], "latest_date": [latest], "first_seen": [pd.Timestamp(first)],
+                        "snapshots": [count]})
