@@ -88,3 +88,25 @@ def test_upsert_equals_full_curation_and_is_idempotent(spark, sf001, cutoff):
     assert_same(merged, spark_rows(curate.curate_prices(bars)))
     upsert.merge_snapshots(spark, later, table, f"{job}/staging")
     assert_same(spark_rows(upsert.curated_view(upsert.read_stored(spark, table))), merged)
+
+
+def test_snapshots_with_other_column_orders_are_aligned_by_name(spark):
+    root = tempfile.mkdtemp(prefix="raw-") + "/raw"
+    # Made-up snapshots: one in the collector's layout, one from another tool
+    # with reordered, provider-style headers and no category column.
+    first = os.path.join(root, "snapshot=quotes_20200401_120000.csv")
+    second = os.path.join(root, "snapshot=quotes_20200402_120000.csv")
+    os.makedirs(first)
+    os.makedirs(second)
+    with open(os.path.join(first, "part-0.csv"), "w") as fh:
+        fh.write("date,open,high,low,close,adj_close,volume,symbol,category\n")
+        fh.write("2020-03-11,1.0,2.0,0.5,1.5,1.4,1000.0,AAA,tech\n")
+    with open(os.path.join(second, "part-0.csv"), "w") as fh:
+        fh.write("symbol,Volume,Close,Date,Open,High,Low,Adj Close\n")
+        fh.write("BBB,2000,3.5,2020-03-12,3.0,4.0,2.5,3.4\n")
+    got = {r["symbol"]: r for r in raw_io.read_raw_snapshots(spark, root).collect()}
+    assert (got["AAA"]["close"], got["AAA"]["volume"], got["AAA"]["category"]) == (1.5, 1000.0, "tech")
+    b = got["BBB"]
+    assert (b["date"], b["open"], b["close"], b["adj_close"], b["volume"], b["category"]) == (
+        "2020-03-12", 3.0, 3.5, 3.4, 2000.0, None)
+    assert b["fetched_at"] == dt.datetime(2020, 4, 2, 12, 0)

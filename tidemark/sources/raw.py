@@ -9,13 +9,6 @@ from pyspark.sql import types as T
 from tidemark.functions import stamp_to_timestamp
 from tidemark.operators.curate import CURATED_COLUMNS
 
-# Columns of a landed CSV snapshot, as the collector writes them.
-RAW_CSV_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in
-     ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]]
-    + [T.StructField("snapshot", T.StringType())]
-)
-
 CURATED_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -32,27 +25,80 @@ WINDOW_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
 ])
 
 
+RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]
+NUMERIC_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
+
+
+def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[str, ...], list[str]]:
+    """Snapshot folders grouped by the header line of their first CSV file.
+
+    Reads one line per snapshot folder (metadata-sized work on the driver,
+    like partition discovery); rows are never read here.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(raw_root)
+    fs = root.getFileSystem(conf)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for folder in fs.listStatus(root):
+        if not folder.isDirectory() or not folder.getPath().getName().startswith("snapshot="):
+            continue
+        for part in sorted(fs.listStatus(folder.getPath()), key=lambda f: f.getPath().getName()):
+            name = part.getPath().getName()
+            if part.isDirectory() or name.startswith(("_", ".")) or part.getLen() == 0:
+                continue
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(part.getPath()), "UTF-8"))
+            try:
+                line = reader.readLine()
+            finally:
+                reader.close()
+            if line:
+                header = tuple(c.strip().strip('"') for c in line.lstrip("\ufeff").split(","))
+                groups.setdefault(header, []).append(folder.getPath().toString())
+            break
+    return groups
+
+
 def read_raw_snapshots(spark: SparkSession, raw_root: str) -> DataFrame:
     """Every landed CSV snapshot under ``raw_root`` in the raw-bar layout.
 
-    Values are read as text and cast with ``try_cast`` (no inference pass, and
-    a malformed number becomes NULL instead of failing the job).  The header
-    must match the declared columns.  ``snapshot`` comes from the folder
-    name and ``fetched_at`` from the UTC stamp inside it.
+    Snapshots may differ in column order or naming ('Adj Close', 'Date',
+    ...): folders are grouped by header, each group is read with its own
+    column order, and the groups are aligned by name.  Values are read as
+    text and cast with ``try_cast`` (no inference pass; a malformed number
+    becomes NULL instead of failing the job).  ``snapshot`` comes from the
+    folder name and ``fetched_at`` from the UTC stamp inside it.
     """
-    raw = (
-        spark.read.schema(RAW_CSV_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("basePath", raw_root)
-        .csv(raw_root)
-    )
+    from tidemark.operators.curate import standardize_columns
+
+    groups = _snapshot_headers(spark, raw_root)
+    if not groups:
+        raise FileNotFoundError(f"no raw snapshot under {raw_root}")
+    frames = []
+    for header, folders in sorted(groups.items()):
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header]
+                              + [T.StructField("snapshot", T.StringType())])
+        df = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("basePath", raw_root)
+            .csv(folders)
+        )
+        df = standardize_columns(df)
+        for c in RAW_FIELDS:
+            if c not in df.columns:
+                df = df.withColumn(c, F.lit(None).cast("string"))
+        frames.append(df.select(*RAW_FIELDS, "snapshot"))
+    raw = frames[0]
+    for f in frames[1:]:
+        raw = raw.unionByName(f)
     return raw.select(
         "snapshot",
         stamp_to_timestamp("snapshot").alias("fetched_at"),
         "date",
-        *[F.col(c).try_cast("double").alias(c) for c in ["open", "high", "low", "close", "adj_close", "volume"]],
+        *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
         "symbol",
         "category",
     )
