@@ -17,6 +17,7 @@ T2 = dt.datetime(2020, 4, 2, 12, 0, 0)
 NAN = float("nan")
 
 
+# Every raw line below is made up for these tests.
 def raw(spark, rows):
     return spark.createDataFrame(rows, RAW)
 

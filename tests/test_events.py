@@ -14,6 +14,7 @@ from tidemark.operators import events
 SCHEMA = "name string, anchor_date string, window_days int, end_date string"
 
 
+# Catalog rows in these tests are made up.
 def cat(spark, rows):
     return events.event_catalog(spark.createDataFrame(rows, SCHEMA))
 

@@ -14,6 +14,7 @@ import pytest
 from tidemark.operators import index
 from tidemark.operators.events import event_catalog
 
+# Made-up adjusted closes; C has no bar on the anchor day.
 PRICES = {
     ("A", "x"): [40, 44, 50, 55, 66],
     ("B", "x"): [80, 96, 100, 110, 99],

@@ -18,6 +18,7 @@ from tidemark.sources import tables
 SCHEMA = "name string, anchor_date string, window_days int, end_date string"
 
 
+# Made-up curated bars: one symbol, one bar per day.
 def curated_rows(spark, days):
     rows = [("S1", d, 1.0, 1.0, 1.0, 1.0, 1.0, 10, "c", d.year, d.month, d.day) for d in days]
     return spark.createDataFrame(rows, raw_io.CURATED_SCHEMA)
