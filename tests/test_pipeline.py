@@ -96,3 +96,11 @@ def test_category_fallbacks(spark):
     assert curate.select_price(renamed).first()["price"] == 1.0
     assert curate.select_price(renamed.drop("adj_close")).first()["price"] == 2.0
     assert categories.union_quote_batches([df, df.select("symbol")]).where(F.col("close").isNull()).count() == 1
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from tidemark.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/event_index"
+    assert main(["run", "event_index", "--tables", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
