@@ -59,7 +59,7 @@ def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[str, ...
     return groups
 
 
-def read_raw_snapshots(spark: SparkSession, raw_root: str) -> DataFrame:
+def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = False) -> DataFrame:
     """Every landed CSV snapshot under ``raw_root`` in the raw-bar layout.
 
     Snapshots may differ in column order or naming ('Adj Close', 'Date',
@@ -68,6 +68,10 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str) -> DataFrame:
     text and cast with ``try_cast`` (no inference pass; a malformed number
     becomes NULL instead of failing the job).  ``snapshot`` comes from the
     folder name and ``fetched_at`` from the UTC stamp inside it.
+
+    Files are read in splittable blocks; pass ``multi_line=True`` only for
+    snapshots whose quoted values hold line breaks (each file is then read
+    by one task).
     """
     from tidemark.operators.curate import standardize_columns
 
@@ -82,7 +86,7 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str) -> DataFrame:
             spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("basePath", raw_root)
             .csv(folders)
         )
