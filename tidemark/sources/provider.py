@@ -16,7 +16,7 @@ import time
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's code with the tasks so executors need not install it.
@@ -49,10 +49,15 @@ def _fetch_batches(provider, start, end, pause_seconds):
 
 def fetch_daily_bars(symbols: DataFrame, provider, start: str, end: str, batch_size: int = 5,
                      concurrency: int = 4, pause_seconds: float = 0.0) -> DataFrame:
-    """Daily bars of every symbol in ``symbols`` (columns position, symbol)."""
-    order = Window.orderBy("position")
+    """Daily bars of every symbol in ``symbols`` (columns position, symbol).
+
+    A batch holds the symbols of ``batch_size`` consecutive positions (fewer
+    where positions have gaps), requested together in position order.
+    """
+    # Positions are unique and follow map order, so consecutive positions
+    # form a batch without ranking the whole list in one task.
     batched = symbols.select("position", "symbol").withColumn(
-        "batch", F.floor((F.row_number().over(order) - 1) / batch_size)
+        "batch", F.floor(F.col("position") / batch_size)
     )
     requests = batched.groupBy("batch").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "symbol"))), lambda s: s["symbol"]).alias("symbols")
