@@ -111,3 +111,16 @@ def test_snapshots_with_other_column_orders_are_aligned_by_name(spark):
     assert (b["date"], b["open"], b["close"], b["adj_close"], b["volume"], b["category"]) == (
         "2020-03-12", 3.0, 3.5, 3.4, 2000.0, None)
     assert b["fetched_at"] == dt.datetime(2020, 4, 2, 12, 0)
+
+
+def test_reading_one_event_phase_prunes_partitions(spark):
+    root = tempfile.mkdtemp(prefix="windows-")
+    days = [dt.date(2020, 3, 1) + dt.timedelta(days=i) for i in range(20)]
+    cat = events.event_catalog(spark.createDataFrame(
+        [("Keep", "2020-03-05", 2, None), ("Other", "2020-03-10", 2, None)], SCHEMA))
+    cur = curated_rows(spark, days)
+    writers.write_event_windows(events.event_windows(cur, cat), root, cat)
+    one = raw_io.read_event_windows(spark, root, slug="keep", phase="post")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "keep" in plan.split("PartitionFilters")[1]
+    assert sorted(r["date"].day for r in one.collect()) == [6, 7]
