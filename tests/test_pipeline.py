@@ -72,6 +72,10 @@ def test_pipeline_runs_offline_and_reruns_identically(spark, config_dir, quotes_
     assert first[("later", "post")] == 3 * 11
     again = {(r["slug"], r["phase"]): r["rows"] for r in run_pipeline(*args).collect()}
     assert again == first
+    # The recorded quotes are all clean, so the quarantine table is empty but present.
+    from tidemark.sources.raw import read_quarantine
+
+    assert read_quarantine(spark, os.path.join(base, "curated", "quarantine")).count() == 0
 
 
 def test_wide_quotes_unpivot(spark):

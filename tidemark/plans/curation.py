@@ -33,8 +33,7 @@ def quarantine_bad_bars(spark: SparkSession, root: str, out: str | None = None)
     out = out or f"{fresh_dir(spark, 'curated')}/quarantine"
     rejected = curate.rejected_bars(tables.price_bars(spark, root))
     writers.write_quarantine(rejected, out)
-    back = spark.read.parquet(out)
-    return back.select(*tables.price_bars(spark, root).columns, "reason")
+    return raw_io.read_quarantine(spark, out)
 
 
 def dedupe_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ Layout under ``base`` (any local or distributed URI)::
 
     base/raw/snapshot=<name>/           landed CSV snapshots (kept)
     base/curated/prices/                curated bars (overwritten)
+    base/curated/quarantine/reason=/    raw lines curation rejected (overwritten)
     base/curated/event_windows/slug=/phase=/   window rows (per-partition overwrite)
 """
 
@@ -55,6 +56,7 @@ def refresh(spark: SparkSession, base: str, catalog: DataFrame) -> DataFrame:
     windows_path = f"{base}/curated/event_windows"
     raw = raw_io.read_raw_snapshots(spark, f"{base}/raw")
     writers.write_curated_prices(curate.curate_prices(raw), prices_path)
+    writers.write_quarantine(curate.rejected_bars(raw), f"{base}/curated/quarantine")
     stored = raw_io.read_curated_prices(spark, prices_path)
     writers.write_event_windows(events.event_windows(stored, catalog), windows_path, catalog)
     counts = raw_io.read_event_windows(spark, windows_path).groupBy("slug", "phase").agg(

@@ -108,6 +108,24 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
     )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("date", T.StringType()),
+        *[T.StructField(c, T.DoubleType()) for c in NUMERIC_FIELDS],
+        T.StructField("symbol", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table of rejected raw lines (empty when nothing was rejected)."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 def read_curated_prices(spark: SparkSession, path: str) -> DataFrame:
     """The curated table, with declared types."""
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
