@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact, fingerprints, language, packing, similarity, text, toxicity, urls
+from tidemark.llm import bpe, compression, exact, fingerprints, language, packing, similarity, text, toxicity, urls
 
 
 def vocabulary() -> str:
@@ -46,6 +46,13 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return exact.exact_groups(text.documents(spark, root))
 
 
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document, learned from four fifths of them."""
+    held_out = text.in_share("doc_id", 5, 1)
+    scored = compression.score_texts(text.documents(spark, root), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of similar texts that each document belongs to."""
     return similarity.similar_groups(text.documents(spark, root))
