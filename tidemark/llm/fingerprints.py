@@ -40,8 +40,7 @@ def anchors(column: pa.Array) -> list[np.ndarray]:
     places = len(data) - ANCHOR + 1
     hashes = texts.Hashes(data)
     if places > 0:
-        at = np.arange(len(data) - INNER + 1)
-        inner = hashes.of(at, at + INNER)
+        inner = hashes.every(INNER)
         least = texts.window_minima(inner, ANCHOR - INNER + 1)
         closed = (least == inner[:places]) | (least == inner[ANCHOR - INNER :])
         for start in starts[1:-1]:

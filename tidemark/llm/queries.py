@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, compression, exact, fingerprints, language, packing, similarity, text, toxicity, urls
+from tidemark.llm import bpe, compression, exact, fingerprints, language, packing, similarity, suffixes, text, toxicity, urls
 
 
 def vocabulary() -> str:
@@ -41,6 +41,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.compare_with_next(text.documents(spark, root))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes found elsewhere."""
+    return suffixes.remove_repeats(text.documents(spark, root))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact.exact_groups(text.documents(spark, root))

@@ -107,6 +107,11 @@ class Hashes:
     def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[first]) * self.down[first])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hash of each ``width`` neighbouring bytes."""
+        count = max(0, len(self.sums) - width)
+        return mixed((self.sums[width:] - self.sums[:count]) * self.down[:count])
+
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbouring values."""
