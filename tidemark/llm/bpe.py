@@ -11,11 +11,13 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm import text
 
@@ -24,7 +26,8 @@ LEAF_CHARS = 2048
 #: A task forgets the runs it has seen when it holds more than this.
 MEMORY_RUNS = 700_000
 
-ENDS = {b",", b"."}
+#: Marks that are encoded apart from a word before them, as one group.
+ENDS = b",.;:!?*%#"
 
 
 def read_vocabulary(path: str) -> str:
@@ -46,6 +49,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Plain Latin words need neither normalising nor splitting.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         size = self.tokenizer.get_vocab_size()
         self.tokens = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
         self.runs: dict[bytes, bytes] = {}
@@ -96,12 +102,20 @@ class Encoder:
         return [token[0] for token in parts[0][2]]
 
     def _learn(self, runs: set[bytes]) -> None:
-        short = [run for run in runs if len(run) <= LEAF_CHARS]
-        found = self.tokenizer.encode_batch_fast([run.decode() for run in short], add_special_tokens=False)
-        self.runs.update((run, struct.pack(f"<{len(x.ids)}I", *x.ids)) for run, x in zip(short, found))
+        plain, other = [], []
         for run in runs:
-            if len(run) > LEAF_CHARS:
-                self.runs[run] = np.array(self.tree(run.decode()), "<u4").tobytes()
+            word = run.decode()
+            if len(word) > LEAF_CHARS:
+                self.runs[run] = np.array(self.tree(word), "<u4").tobytes()
+            elif word.isalpha() and max(word) < "\u0130":
+                plain.append((run, word.lower()))
+            else:
+                other.append((run, word))
+        for tokenizer, words in ((self.plain, plain), (self.tokenizer, other)):
+            found = tokenizer.encode_batch_fast([word for _, word in words], add_special_tokens=False)
+            for (run, _), encoding in zip(words, found):
+                ids = encoding.ids
+                self.runs[run] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -110,14 +124,17 @@ class Encoder:
         known = self.runs
         # The vocabulary ignores case, but the spelling of its special tokens is exact.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = {run for words in split for run in words if run not in known}
-        # A plain word and the stop or comma after it are always encoded apart.
-        ended = {run for run in new if run[-1:] in ENDS and run[:-1].isalpha()}
-        self._learn(((new - ended) | {run[:-1] for run in ended} | ENDS) - known.keys())
-        for run in ended:
-            known[run] = known[run[:-1]] + known[run[-1:]]
+        new = set(chain.from_iterable(split)).difference(known)
+        ended = {}
+        for run in new:
+            word = run.rstrip(ENDS)
+            if len(word) < len(run) and word.decode().isalpha():
+                ended[run] = word, run[len(word) :]
+        self._learn((new - ended.keys()).union(chain.from_iterable(ended.values())).difference(known))
+        for run, (word, marks) in ended.items():
+            known[run] = known[word] + known[marks]
         for words in split:
-            yield b"".join([known[run] for run in words])
+            yield b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
         """The text of the ids in UTF-8: this vocabulary's tokens, a space between them."""

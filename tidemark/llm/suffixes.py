@@ -27,6 +27,8 @@ PART_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
 #: Bytes in one suffix array, about.
 SORTED_BYTES = 2 << 20
+#: Closes each piece in a suffix array; no UTF-8 text has this byte.
+PIECE_END = 0xFF
 #: Surroundings of one anchor with more bytes than this are compared stretch by stretch across tasks.
 GROUP_BYTES = 8 << 20
 
@@ -75,30 +77,40 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def suffix_order(data: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Suffixes in order of at least their first `MATCH` bytes, in two stages.
+    """Suffixes in order of their first `MATCH` bytes or those up to the end of their piece, in two stages.
 
     Suffixes smaller than their successors are sorted directly.  Any other
     suffix follows from where its successor stands, so one scan over the
     buckets of first bytes puts the rest in place.
     """
     size = len(data)
+    ends = np.where(data == PIECE_END, np.arange(size), size)
+    left = np.minimum.accumulate(ends[::-1])[::-1] - np.arange(size)
     step = np.sign(np.diff(data.astype(np.int16), append=-1))
     change = np.minimum.accumulate(np.where(step != 0, np.arange(size), size)[::-1])[::-1]
     smaller = step[change] > 0
 
     direct = np.flatnonzero(smaller)
-    direct = direct[np.argsort(words[direct], kind="stable")]
+    direct = direct[np.argsort(words[direct])]
     value = words[direct]
     tied = np.flatnonzero(np.r_[False, value[1:] == value[:-1]] | np.r_[value[1:] == value[:-1], False])
     group = np.cumsum(np.r_[True, value[1:] != value[:-1]])[tied] if len(value) else tied
     for offset in range(8, MATCH, 8):
+        # What follows a piece's end doesn't matter, so suffixes equal up to there stay as they are.
+        open_ended = left[direct[tied]] >= offset
+        tied, group = tied[open_ended], group[open_ended]
         if not len(tied):
             break
         rows = direct[tied]
-        value = words[np.minimum(rows + offset, size)]
-        order = np.lexsort((value, group))
-        direct[tied], value, group = rows[order], value[order], group[order]
-        fresh = np.r_[True, (value[1:] != value[:-1]) | (group[1:] != group[:-1])]
+        value = words[rows + offset]
+        order = np.argsort(value)
+        value = value[order]
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.cumsum(np.r_[False, value[1:] != value[:-1]])
+        group = group * len(order) + rank
+        order = np.argsort(group)
+        direct[tied], group = rows[order], group[order]
+        fresh = np.r_[True, group[1:] != group[:-1]]
         group = np.cumsum(fresh)
         still = ~(fresh & np.r_[fresh[1:], True])
         tied, group = tied[still], group[still]
@@ -140,7 +152,7 @@ def suffix_order(data: np.ndarray, words: np.ndarray) -> np.ndarray:
 def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
     """For each piece whether the stretch from each place is found at another place of any piece."""
     lengths = np.array([len(p) - MATCH + 1 for p in pieces])
-    data = np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8)
+    data = np.frombuffer(bytes([PIECE_END]).join([*pieces, b""]), np.uint8)
     words = np.r_[_words(data), np.zeros(MATCH, np.uint64)]
     begins = np.cumsum(np.r_[0, lengths + MATCH])[:-1]
     valid = np.zeros(len(data) + 1, np.int8)
