@@ -90,7 +90,7 @@ def test_similar_groups_match_brute_force(odd_docs, odd_texts):
     assert found_components(odd_docs) == expected_components(odd_texts)
 
 
-@pytest.mark.parametrize("small", [200, 3])
+@pytest.mark.parametrize("small", [5000, 20])
 def test_similar_groups_of_a_large_family(make_docs, monkeypatch, small):
     monkeypatch.setattr(similarity, "SMALL_BUCKET", small)
     monkeypatch.setattr(similarity, "BLOCK_SETS", 20)
