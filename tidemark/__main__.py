@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         from tidemark.sources.config import read_event_catalog
 
         counts = run_refresh(spark, args.base, event_catalog(read_event_catalog(spark, args.events)))
-        counts.orderBy("slug", "phase").show(1000, truncate=False)
+        for row in counts.orderBy("slug", "phase").toLocalIterator():
+            print(row["slug"], row["phase"], row["rows"])
     else:
         result = find_job(args.job)(spark, args.tables)
         result.write.mode("overwrite").format(args.format).save(args.out)

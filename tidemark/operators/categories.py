@@ -127,11 +127,6 @@ def unpivot_wide_quotes(wide: DataFrame, symbols: list[str], date_col: str = "da
     return wide.select(F.inline(F.array(*structs)))
 
 
-def tag_single_symbol(df: DataFrame, symbol: str) -> DataFrame:
-    """Label a flat quote table (one symbol, no symbol column) with its symbol."""
-    return df.withColumn("symbol", F.lit(symbol))
-
-
 def union_quote_batches(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL of quote tables, columns aligned by name (missing ones NULL)."""
     if not frames:

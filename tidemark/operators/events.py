@@ -65,7 +65,8 @@ def event_catalog(events: DataFrame) -> DataFrame:
 
 def validate_catalog(catalog: DataFrame) -> int:
     """Run the catalog checks now (fail early) and return the number of events."""
-    return catalog.select("slug").count()
+    # The checks sit in the slug's value, so that value and not just its column must be read.
+    return catalog.agg(F.count(F.lit(1)), F.max("slug")).first()[0]
 
 
 def _phase_struct(name: str, start: Column, end: Column) -> Column:

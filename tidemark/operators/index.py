@@ -185,38 +185,6 @@ def category_series(index: DataFrame, slug: str, category: str) -> DataFrame:
     )
 
 
-def slice_dates(df: DataFrame, start, end) -> DataFrame:
-    """Rows dated from ``start`` to ``end``, both included."""
-    return df.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-
-
-def first_day_bars(df: DataFrame, by: tuple[str, ...] = ("category",)) -> DataFrame:
-    """All rows on each group's earliest date (a grouped minimum joined back)."""
-    firsts = df.groupBy(*by).agg(F.min("date").alias("date"))
-    return df.join(firsts, [*by, "date"])
-
-
-def attach_baseline(df: DataFrame, baselines: DataFrame, by: tuple[str, ...] = ("slug", "category")) -> DataFrame:
-    """Left join of baselines; a group without one keeps its rows with NULL."""
-    return df.join(baselines, list(by), "left")
-
-
-def rebase_to_100(df: DataFrame) -> DataFrame:
-    """``norm_index = price / baseline * 100``; NULL when either is NULL or the baseline is 0."""
-    return df.withColumn("norm_index", ratio(F.col("price"), F.col("baseline")) * 100)
-
-
-def category_daily_mean(df: DataFrame, by: tuple[str, ...] = ("slug", "category")) -> DataFrame:
-    """Unweighted mean of ``norm_index`` per group and date, NULLs skipped."""
-    return df.groupBy(*by, "date").agg(F.avg("norm_index").alias("mean_index"))
-
-
-def union_phases(pre: DataFrame, during: DataFrame, post: DataFrame) -> DataFrame:
-    """UNION ALL of three phase tables, tagged with ``phase``; a bar in two phases appears twice."""
-    tagged = [d.withColumn("phase", F.lit(p)) for p, d in zip(PHASES, (pre, during, post))]
-    return tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
-
-
 def stitch_phases(series: DataFrame, value: str = "mean_index") -> DataFrame:
     """Per (slug, category, date), the value of the first phase in pre, during, post order.
 
@@ -228,8 +196,3 @@ def stitch_phases(series: DataFrame, value: str = "mean_index") -> DataFrame:
         .agg(F.min(F.struct(rank.alias("rank"), F.col(value).alias("v"))).alias("pick"))
         .select("slug", "category", "date", F.col("pick.v").alias(value))
     )
-
-
-def sort_series(index: DataFrame) -> DataFrame:
-    """Index rows in chronological order: slug, date, category."""
-    return index.orderBy("slug", "date", "category")

@@ -56,7 +56,8 @@ def index_drawdowns(index: DataFrame) -> DataFrame:
         peak["d"].alias("peak_date"),
         (1 - ratio(F.col("mean_index"), peak["v"])).alias("dd"),
     )
-    deepest = F.min(F.struct((-F.col("dd")).alias("neg_dd"), F.col("date"), F.col("peak_date")))
+    # An undefined fall (from a peak of 0) only counts where a series has no other.
+    deepest = F.min(F.struct(F.col("dd").isNull(), (-F.col("dd")).alias("neg_dd"), F.col("date"), F.col("peak_date")))
     return withdd.groupBy("slug", "category").agg(deepest.alias("m")).select(
         "slug", "category",
         (-F.col("m.neg_dd")).alias("max_drawdown"),

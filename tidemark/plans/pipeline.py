@@ -27,7 +27,7 @@ HISTORY_START = "2000-01-01"
 
 def ingest_prices(spark: SparkSession, categories_path: str, provider, start: str = HISTORY_START,
                   end: str | None = None, batch_size: int = 5, concurrency: int = 4,
-                  pause_seconds: float = 0.0) -> DataFrame:
+                  pause_seconds: float = 2.0) -> DataFrame:
     """Category map -> long, categorised raw bars of every listed symbol, sorted.
 
     A symbol listed twice is requested once and labelled with its last

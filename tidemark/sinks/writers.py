@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.curate import CURATED_COLUMNS
 from tidemark.operators.events import PHASES
+from tidemark.sources.workspace import fresh_dir
 
 RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]
 
@@ -35,8 +36,12 @@ def write_raw_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> st
     """Land one collection run as a CSV snapshot with a header; older snapshots stay.
 
     Fails when the run produced no rows.  Rows are written sorted by symbol,
-    then date.
+    then date, with their text as it is.  They are computed once, into a
+    staging table, so a provider behind them is asked once.
     """
+    staged = f"{fresh_dir(rows.sparkSession, 'landing')}/rows"
+    rows.select(*RAW_FIELDS).write.parquet(staged)
+    rows = rows.sparkSession.read.schema(rows.select(*RAW_FIELDS).schema).parquet(staged)
     if rows.isEmpty():
         raise ValueError("the collection run returned no rows")
     path = f"{raw_root.rstrip('/')}/snapshot={snapshot_name(taken_at)}"
@@ -44,7 +49,7 @@ def write_raw_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> st
         rows.select(*RAW_FIELDS)
         .orderBy("symbol", "date")
         .write.mode("errorifexists")
-        .option("header", True)
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
     return path

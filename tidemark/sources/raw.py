@@ -29,21 +29,23 @@ RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "sy
 NUMERIC_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
-def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[str, ...], list[str]]:
-    """Snapshot folders grouped by the header line of their first CSV file.
+def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[bool, tuple[str, ...]], list[str]]:
+    """Flat CSV files (True) and snapshot folders (False), grouped by their header line.
 
-    Reads one line per snapshot folder (metadata-sized work on the driver,
+    Reads one line per snapshot (metadata-sized work on the driver,
     like partition discovery); rows are never read here.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(raw_root)
     fs = root.getFileSystem(conf)
-    groups: dict[tuple[str, ...], list[str]] = {}
+    groups: dict[tuple[bool, tuple[str, ...]], list[str]] = {}
     for folder in fs.listStatus(root):
-        if not folder.isDirectory() or not folder.getPath().getName().startswith("snapshot="):
+        flat = folder.isFile() and folder.getPath().getName().endswith(".csv")
+        if not flat and not (folder.isDirectory() and folder.getPath().getName().startswith("snapshot=")):
             continue
-        for part in sorted(fs.listStatus(folder.getPath()), key=lambda f: f.getPath().getName()):
+        parts = [folder] if flat else fs.listStatus(folder.getPath())
+        for part in sorted(parts, key=lambda f: f.getPath().getName()):
             name = part.getPath().getName()
             if part.isDirectory() or name.startswith(("_", ".")) or part.getLen() == 0:
                 continue
@@ -54,7 +56,7 @@ def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[str, ...
                 reader.close()
             if line:
                 header = tuple(c.strip().strip('"') for c in line.lstrip("\ufeff").split(","))
-                groups.setdefault(header, []).append(folder.getPath().toString())
+                groups.setdefault((flat, header), []).append(folder.getPath().toString())
             break
     return groups
 
@@ -62,6 +64,8 @@ def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[str, ...
 def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = False) -> DataFrame:
     """Every landed CSV snapshot under ``raw_root`` in the raw-bar layout.
 
+    A snapshot is a flat ``<name>.csv`` file or a ``snapshot=<name>`` folder.
+
     Snapshots may differ in column order or naming ('Adj Close', 'Date',
     ...): folders are grouped by header, each group is read with its own
     column order, and the groups are aligned by name.  Values are read as
@@ -79,9 +83,9 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
     if not groups:
         raise FileNotFoundError(f"no raw snapshot under {raw_root}")
     frames = []
-    for header, folders in sorted(groups.items()):
+    for (flat, header), folders in sorted(groups.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header]
-                              + [T.StructField("snapshot", T.StringType())])
+                              + [T.StructField("snapshot", T.StringType())] * (not flat))
         df = (
             spark.read.schema(schema)
             .option("header", True)
@@ -90,6 +94,8 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
             .option("basePath", raw_root)
             .csv(folders)
         )
+        if flat:
+            df = df.withColumn("snapshot", F.col("_metadata.file_name"))
         df = standardize_columns(df)
         for c in RAW_FIELDS:
             if c not in df.columns:
