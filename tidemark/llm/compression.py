@@ -25,9 +25,9 @@ from tidemark.sources.workspace import fresh_dir
 #: Bytes of context.
 DEPTH = 5
 #: Bytes of text that share one exchange of counts, about.
-PART_BYTES = 32 << 20
+PART_BYTES = 26 << 20
 #: Bytes of text that are turned into numbers at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Stands for the end of a text; no UTF-8 text has this byte.
 END = 0xFF
 
