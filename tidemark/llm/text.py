@@ -7,6 +7,7 @@ for all of its documents in a few passes, so no Python loop runs per word.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,12 @@ _MASK = (1 << 64) - 1
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents table under ``root``."""
+    """The documents table under ``root``.
+
+    Workers on this machine find the package even if Python was started in another folder.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", package_root)
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
