@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import slugify, strict_date
+from tidemark.functions import slugify, strict_date, utc_date
+from tidemark.operators.curate import CURATED_COLUMNS, clean_bars, fill_missing_category, keep_latest, winner_order
 
 DEFAULT_WINDOW_DAYS = 60
 PHASES = ["pre", "during", "post"]
@@ -179,11 +180,29 @@ def window_rows(curated: DataFrame, catalog: DataFrame, phases: list[str] | None
 
 def event_windows(curated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Event window rows: slug, phase and the curated columns."""
-    from tidemark.operators.curate import CURATED_COLUMNS
-
     return window_rows(curated, catalog).select("slug", "phase", *CURATED_COLUMNS)
 
 
+def bars_as_known(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each event's pre-phase bars, curated from what had been fetched before its anchor day (UTC).
+
+    Forecasts and backtests can use them without seeing later revisions.
+    ``revised`` tells whether curation of all rows gives the bar another
+    close, adjusted close or volume.
+    """
+    days = phase_days(catalog, ["pre"])
+    size = day_table_size(catalog, ["pre"])
+    rows = join_on_days(restrict_to_days(clean_bars(raw), days, size), days, size)
+    keys = ("slug", "symbol", "date")
+    values = F.struct("close", "adj_close", "volume")
+    final = F.first(values).over(Window.partitionBy(*keys).orderBy(*winner_order()))
+    known = rows.withColumn("final", final).where(utc_date("fetched_at") < F.col("anchor_date"))
+    return fill_missing_category(keep_latest(known, keys)).select(
+        *keys, "snapshot", "open", "high", "low", "close", "adj_close", "volume", "category",
+        (~values.eqNullSafe(F.col("final"))).alias("revised"),
+    )
+
+
 def event_dates(catalog: DataFrame, phases: list[str] | None = None) -> DataFrame:
     """(slug, date) pairs inside any of the chosen phases, each pair once."""
     return phase_days(catalog, phases).select("slug", "anchor_date", "window_days", "date").distinct()

@@ -72,8 +72,8 @@ def event_baselines(totals: DataFrame) -> DataFrame:
     )
 
 
-def event_index(totals: DataFrame) -> DataFrame:
-    """Event-scope index: slug, category, date, mean_index."""
+def event_index(totals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Event-scope index: slug, category, date, mean_index (+ ``keep``)."""
     w = Window.partitionBy("slug", "category")
     baseline = F.min(
         F.struct(
@@ -84,7 +84,40 @@ def event_index(totals: DataFrame) -> DataFrame:
     ).over(w)["price"]
     return totals.select(
         "slug", "category", "date",
-        _mean_index(F.col("price_sum"), F.col("priced"), baseline).alias("mean_index"),
+        _mean_index(F.col("price_sum"), F.col("priced"), baseline).alias("mean_index"), *keep,
+    )
+
+
+def recovery_days(totals: DataFrame) -> DataFrame:
+    """Per (slug, category): when the event-scope index fell below its anchor level and came back.
+
+    ``level`` is the index on the day of its baseline.  Values that differ
+    from it by rounding alone count as equal.  Dates are NULL where the index
+    never falls, or never returns inside the window.
+    """
+    w = Window.partitionBy("slug", "category")
+    day, value, level = F.col("date"), F.col("mean_index"), F.col("level")
+    off_anchor = (day != F.col("anchor_date")).alias("off_anchor")
+    below = value < level - F.abs(level) * 1e-9
+    return (
+        event_index(totals, keep=("anchor_date",))
+        .withColumn("level", F.min(F.struct(off_anchor, "date", "mean_index")).over(w)["mean_index"])
+        .withColumn("fall_date", F.min(F.when((day > F.col("anchor_date")) & below, day)).over(w))
+        .groupBy("slug", "category", "anchor_date", "level", "fall_date")
+        .agg(F.min(F.when((day > F.col("fall_date")) & ~below, day)).alias("recovery_date"))
+        .select(
+            "slug", "category", "level", "fall_date", "recovery_date",
+            F.datediff("recovery_date", "anchor_date").alias("recovery_days"),
+        )
+    )
+
+
+def symbol_event_baselines(windows: DataFrame) -> DataFrame:
+    """Per (slug, symbol): the price that ``symbol_event_index`` sets to 100, and its day."""
+    off_anchor = (F.col("date") != F.col("anchor_date")).alias("off_anchor")
+    return windows.groupBy("slug", "symbol").agg(F.min(F.struct(off_anchor, "date", "price")).alias("b")).select(
+        "slug", "symbol", F.col("b.date").alias("baseline_date"), F.col("b.price").alias("baseline"),
+        (~F.col("b.off_anchor")).alias("on_anchor"),
     )
 
 

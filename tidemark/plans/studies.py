@@ -9,6 +9,7 @@ from tidemark.operators import correlations, events, index, summaries
 from tidemark.plans.inputs import catalog, curated, windows
 from tidemark.sinks import writers
 from tidemark.sources import raw as raw_io
+from tidemark.sources import tables
 from tidemark.sources.workspace import fresh_dir
 
 DEFAULT_SERIES_SLUG = "global-lockdown-declared"
@@ -71,6 +72,21 @@ def symbol_event_index(spark: SparkSession, root: str) -> DataFrame:
     return index.symbol_event_index(windows(spark, root))
 
 
+def symbol_event_index_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Per event and symbol, the price that the symbol-scope index sets to 100."""
+    return index.symbol_event_baselines(windows(spark, root))
+
+
+def category_recovery_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per event and category, how long the index took to return to its anchor level."""
+    return index.recovery_days(_daily_totals(spark, root))
+
+
+def pre_event_bars_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's pre-phase bars as they were known before the anchor day."""
+    return events.bars_as_known(tables.price_bars(spark, root), catalog(spark, root))
+
+
 def event_categories(spark: SparkSession, root: str) -> DataFrame:
     return index.event_categories(windows(spark, root))
 
@@ -125,7 +141,6 @@ def refresh_event_study(spark: SparkSession, base: str, catalog_root: str) -> Da
     every configured (slug, phase).
     """
     from tidemark.plans.pipeline import refresh
-    from tidemark.sources import tables
 
     return refresh(spark, base, events.event_catalog(tables.world_events(spark, catalog_root)))
 
