@@ -69,8 +69,8 @@ def test_bars_as_known_ignore_later_runs(spark):
 def test_merging_one_snapshot_in_two_parts_breaks_ties_like_full_curation(spark, tmp_path):
     raw = raw_bars(spark, [(20, 6, "A", 1.0, None), (20, 6, "A", 1.0, "tech")])
     table = f"{tmp_path}/prices"
-    upsert.initial_load(raw.where("category is null"), table)
-    upsert.merge_snapshots(spark, raw.where("category is not null"), table, f"{tmp_path}/staging")
+    upsert.merge_snapshots(spark, raw.where("category is null"), table)
+    upsert.merge_snapshots(spark, raw.where("category is not null"), table)
     merged = upsert.curated_view(upsert.read_stored(spark, table)).collect()
     assert merged == curate.curate_prices(raw).collect()
     assert [r["category"] for r in merged] == ["uncategorized"]

@@ -78,19 +78,33 @@ def test_empty_collection_run_fails(spark, sf001):
 
 @pytest.mark.parametrize("cutoff", ["2010-01-01T00:00:00Z", "2020-01-01T00:00:00Z"])
 def test_upsert_equals_full_curation_and_is_idempotent(spark, sf001, cutoff):
-    job = tempfile.mkdtemp(prefix="upsert-")
-    table = f"{job}/prices"
+    table = tempfile.mkdtemp(prefix="upsert-") + "/prices"
     bars = tables.price_bars(spark, sf001)
     at = F.to_timestamp(F.lit(cutoff))
-    upsert.initial_load(bars.where(F.col("fetched_at") < at), table)
+    upsert.merge_snapshots(spark, bars.where(F.col("fetched_at") < at), table)
     later = bars.where(F.col("fetched_at") >= at)
-    upsert.merge_snapshots(spark, later, table, f"{job}/staging")
+    upsert.merge_snapshots(spark, later, table)
     merged = spark_rows(upsert.curated_view(upsert.read_stored(spark, table)))
     assert_same(merged, spark_rows(curate.curate_prices(bars)))
-    upsert.merge_snapshots(spark, later, table, f"{job}/staging")
+    upsert.merge_snapshots(spark, later, table)
     assert_same(spark_rows(upsert.curated_view(upsert.read_stored(spark, table))), merged)
 
 
+def test_a_merge_stopped_before_it_is_published_changes_nothing(spark, sf001):
+    table = tempfile.mkdtemp(prefix="upsert-") + "/prices"
+    bars = tables.price_bars(spark, sf001)
+    at = F.lit("2020-01-01").cast("timestamp")
+    early, later = bars.where(F.col("fetched_at") < at), bars.where(F.col("fetched_at") >= at)
+    upsert.merge_snapshots(spark, early, table)
+    before = spark_rows(upsert.read_stored(spark, table))
+    upsert.merge_snapshots(spark, later, table)
+    # As if the merge had stopped while its list of months was being written.
+    os.remove(f"{table}/published/1/_SUCCESS")
+    assert_same(spark_rows(upsert.read_stored(spark, table)), before)
+    upsert.merge_snapshots(spark, later, table)
+    assert_same(spark_rows(upsert.curated_view(upsert.read_stored(spark, table))), spark_rows(curate.curate_prices(bars)))
+
+
 def test_snapshots_with_other_column_orders_are_aligned_by_name(spark):
     root = tempfile.mkdtemp(prefix="raw-") + "/raw"
     # Made-up snapshots: one in the collector's layout, one from another tool

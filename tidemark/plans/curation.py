@@ -116,16 +116,15 @@ DEFAULT_UPSERT_CUTOFF = "2020-01-01T00:00:00Z"
 
 def upsert_curated_prices(spark: SparkSession, root: str, cutoff: str = DEFAULT_UPSERT_CUTOFF,
                           table: str | None = None) -> DataFrame:
-    """Load snapshots fetched before ``cutoff``, then merge the later ones in place.
+    """Load snapshots fetched before ``cutoff``, then merge the later ones into the table.
 
     The result equals a full curation of all snapshots, whatever the cutoff.
     """
     from tidemark.sinks import upsert
 
-    job = fresh_dir(spark, "upsert")
-    table = table or f"{job}/prices"
+    table = table or f"{fresh_dir(spark, 'upsert')}/prices"
     raw = tables.price_bars(spark, root)
     at = F.to_timestamp(F.lit(cutoff))
-    upsert.initial_load(raw.where(F.col("fetched_at") < at), table)
-    upsert.merge_snapshots(spark, raw.where(F.col("fetched_at") >= at), table, f"{job}/staging")
+    upsert.merge_snapshots(spark, raw.where(F.col("fetched_at") < at), table)
+    upsert.merge_snapshots(spark, raw.where(F.col("fetched_at") >= at), table)
     return upsert.curated_view(upsert.read_stored(spark, table))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.curate import CURATED_COLUMNS
 from tidemark.operators.events import PHASES
+from tidemark.sinks.versions import path_exists
 from tidemark.sources.workspace import fresh_dir
 
 RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "symbol", "category"]
@@ -115,11 +116,3 @@ def write_event_windows(windows: DataFrame, root: str, catalog: DataFrame) -> st
             blank.write.mode("overwrite").parquet(f"{root}/slug={slug}/phase={phase}")
         windows.unpersist()
     return root
-
-
-def path_exists(spark, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))

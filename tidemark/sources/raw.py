@@ -29,7 +29,7 @@ RAW_FIELDS = ["date", "open", "high", "low", "close", "adj_close", "volume", "sy
 NUMERIC_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
-def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[bool, tuple[str, ...]], list[str]]:
+def _snapshot_headers(spark: SparkSession, raw_root: str, entries: list[str] | None) -> dict[tuple[bool, tuple[str, ...]], list[str]]:
     """Flat CSV files (True) and snapshot folders (False), grouped by their header line.
 
     Reads one line per snapshot (metadata-sized work on the driver,
@@ -40,7 +40,10 @@ def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[bool, tu
     root = jvm.org.apache.hadoop.fs.Path(raw_root)
     fs = root.getFileSystem(conf)
     groups: dict[tuple[bool, tuple[str, ...]], list[str]] = {}
-    for folder in fs.listStatus(root):
+    chosen = fs.listStatus(root) if entries is None else [
+        fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(root, entry)) for entry in entries
+    ]
+    for folder in chosen:
         flat = folder.isFile() and folder.getPath().getName().endswith(".csv")
         if not flat and not (folder.isDirectory() and folder.getPath().getName().startswith("snapshot=")):
             continue
@@ -61,17 +64,20 @@ def _snapshot_headers(spark: SparkSession, raw_root: str) -> dict[tuple[bool, tu
     return groups
 
 
-def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = False) -> DataFrame:
+def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = False,
+                       entries: list[str] | None = None) -> DataFrame:
     """Every landed CSV snapshot under ``raw_root`` in the raw-bar layout.
 
-    A snapshot is a flat ``<name>.csv`` file or a ``snapshot=<name>`` folder.
+    A snapshot is a flat ``<name>.csv`` file or a ``snapshot=<name>`` folder;
+    ``entries`` names those to read, if not all.
 
     Snapshots may differ in column order or naming ('Adj Close', 'Date',
     ...): folders are grouped by header, each group is read with its own
     column order, and the groups are aligned by name.  Values are read as
     text and cast with ``try_cast`` (no inference pass; a malformed number
     becomes NULL instead of failing the job).  ``snapshot`` comes from the
-    folder name and ``fetched_at`` from the UTC stamp inside it.
+    folder name and ``fetched_at`` from a column of that name, else from the
+    UTC stamp inside the snapshot's name.
 
     Files are read in splittable blocks; pass ``multi_line=True`` only for
     snapshots whose quoted values hold line breaks (each file is then read
@@ -79,7 +85,7 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
     """
     from tidemark.operators.curate import standardize_columns
 
-    groups = _snapshot_headers(spark, raw_root)
+    groups = _snapshot_headers(spark, raw_root, entries)
     if not groups:
         raise FileNotFoundError(f"no raw snapshot under {raw_root}")
     frames = []
@@ -97,16 +103,16 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
         if flat:
             df = df.withColumn("snapshot", F.col("_metadata.file_name"))
         df = standardize_columns(df)
-        for c in RAW_FIELDS:
+        for c in [*RAW_FIELDS, "fetched_at"]:
             if c not in df.columns:
                 df = df.withColumn(c, F.lit(None).cast("string"))
-        frames.append(df.select(*RAW_FIELDS, "snapshot"))
+        frames.append(df.select(*RAW_FIELDS, "fetched_at", "snapshot"))
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
     return raw.select(
         "snapshot",
-        stamp_to_timestamp("snapshot").alias("fetched_at"),
+        F.coalesce(F.col("fetched_at").try_cast("timestamp"), stamp_to_timestamp("snapshot")).alias("fetched_at"),
         "date",
         *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
         "symbol",
