@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import events, models, summaries
+from tidemark.operators import curate, events, models, summaries
+from tidemark.plans import pipeline
 from tidemark.sinks import writers
 from tidemark.sources import raw
 
@@ -48,3 +50,39 @@ def test_forecasts_for_events_without_an_outcome(spark):
     found = {r["slug"]: r["predicted"] for r in models.forecast_responses(features).collect()}
     assert len(found) == 12 and found["e3"] is not None
     assert models.forecast_responses(features.where("slug = 'e1'")).first()["predicted"] is None
+
+
+def test_files_without_categories_are_labelled_from_the_map(spark, tmp_path):
+    # Made-up files: one with the column, though empty, and one without it in its own folder.
+    raw = tmp_path / "raw"
+    (raw / "snapshot=quotes_20240107_000000.csv").mkdir(parents=True)
+    (raw / "quotes_20240106_000000.csv").write_text("date,open,high,low,close,adj_close,volume,symbol,category\n2024-01-05,1,2,1,2,2,7,AAA,\n")
+    (raw / "snapshot=quotes_20240107_000000.csv" / "part-0.csv").write_text(
+        "symbol,Date,Open,High,Low,Close,AdjClose,Volume\nAAA,2024-01-06,1,2,1,2,2,7\n AAA,2024-01-06,1,2,1,2,2,7\n"
+    )
+    listings = spark.createDataFrame([(0, "tech", "AAA"), (1, "banks", "AAA")], "position long, category string, symbol string")
+
+    def labels(symbol_map):
+        rows = pipeline.curate_landed_files(spark, str(raw), symbol_map, str(tmp_path / "prices")).collect()
+        return sorted((r["symbol"], r["day"], r["category"]) for r in rows)
+
+    assert labels(listings) == [(" AAA", 6, "uncategorized"), ("AAA", 5, "uncategorized"), ("AAA", 6, "banks"), ("AAA", 6, "tech")]
+    assert labels(None) == [(" AAA", 6, "uncategorized"), ("AAA", 5, "uncategorized"), ("AAA", 6, "uncategorized")]
+
+
+def test_adjusted_closes_share_the_basis_of_the_last_day(spark):
+    # Made-up runs: the second adjusts the first days by a half, the third knows only the last day.
+    rows = [
+        ("run1", "2024-01-01", 10.0, 10.0), ("run1", "2024-01-02", 12.0, 12.0),
+        ("run2", "2024-01-02", 12.0, 6.0), ("run2", "2024-01-03", 8.0, 8.0),
+        ("run3", "2024-01-04", 9.0, None),
+    ]
+    bars = spark.createDataFrame(rows, "snapshot string, date string, close double, adj_close double").selectExpr(
+        "snapshot", "timestamp'2024-02-01' fetched_at", "date", "close open", "close high", "close low", "close",
+        "adj_close", "5D volume", "'AAA' symbol", "'tech' category",
+    )
+    tripled = F.when(F.col("snapshot") == "run2", F.col("adj_close") * 3).otherwise(F.col("adj_close"))
+    for scaled in (bars, bars.withColumn("adj_close", tripled)):
+        found = {r["day"]: r["adj_close"] for r in curate.restate_adjusted_closes(scaled).collect()}
+        assert found == pytest.approx({1: 5.0, 2: 6.0, 3: 8.0, 4: 9.0})
+        assert found[4] == 9.0

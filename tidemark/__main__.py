@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="curate raw snapshots and rebuild event windows under a base path")
     refresh.add_argument("--base", required=True)
     refresh.add_argument("--events", required=True, help="event catalog JSON")
+    refresh.add_argument("--categories", help="category map JSON, for files without a category column")
     run = sub.add_parser("run", help="compute one job over the input tables and write the result")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding price_bars, symbol_map, world_events, ...")
@@ -43,11 +44,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
     if args.command == "refresh":
+        from tidemark.operators.curate import usable_category_map
         from tidemark.operators.events import event_catalog
         from tidemark.plans.pipeline import refresh as run_refresh
         from tidemark.sources.config import read_event_catalog
 
-        counts = run_refresh(spark, args.base, event_catalog(read_event_catalog(spark, args.events)))
+        listings = usable_category_map(spark, args.categories) if args.categories else None
+        counts = run_refresh(spark, args.base, event_catalog(read_event_catalog(spark, args.events)), listings)
         for row in counts.orderBy("slug", "phase").toLocalIterator():
             print(row["slug"], row["phase"], row["rows"])
     else:

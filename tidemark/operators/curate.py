@@ -8,7 +8,7 @@ labels it with a category.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import leading_date, nan_to_null, whole_number
@@ -71,11 +71,11 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Usable raw lines, typed: the candidates for each (symbol, date).
 
     Columns: snapshot, fetched_at, symbol, date, open, high, low, close,
-    adj_close, volume, category (as landed, possibly NULL).
+    adj_close, volume, category (as landed, possibly NULL), then ``extra``.
     """
     ok = F.lit(True)
     for c in PRICE_FIELDS + ["volume"]:
@@ -92,6 +92,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
             nan_to_null("adj_close").alias("adj_close"),
             whole_number("volume").alias("volume"),
             "category",
+            *extra,
         )
     )
 
@@ -140,6 +141,57 @@ def curate_prices(raw: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     return finish_curated(winners, ("snapshot",) if keep_snapshot else ())
 
 
+def curate_landed(raw: DataFrame, symbol_map: DataFrame | None) -> DataFrame:
+    """Curated bars of raw lines with a ``labelled`` flag, which is false in files without a category column.
+
+    Bars of labelled files keep their category and the map is not consulted.
+    The others get that of every listing of their symbol, so a symbol listed
+    twice yields two rows; unlisted symbols, and all without a map, are
+    'uncategorized'.
+    """
+    bars = finish_curated(keep_latest(clean_bars(raw, ("labelled",))), ("labelled",))
+    if symbol_map is None:
+        return bars.select(*CURATED_COLUMNS)
+    listings = symbol_map.select(F.col("symbol").alias("_symbol"), F.col("category").alias("_listed"))
+    bare = ~F.col("labelled")
+    return (
+        bars.join(listings, bare & (F.col("symbol") == F.col("_symbol")), "left")
+        .withColumn("category", F.when(bare, F.coalesce("_listed", F.lit(UNCATEGORIZED))).otherwise(F.col("category")))
+        .select(*CURATED_COLUMNS)
+    )
+
+
+def restate_adjusted_closes(raw: DataFrame) -> DataFrame:
+    """Curated bars whose adjusted closes all share the basis of the symbol's last day.
+
+    Every run adjusts prices as of its own date, so only ratios within one run
+    can be trusted.  For two neighbouring days the ratio comes from the latest
+    run that has positive prices for both (1 without such a run); multiplied
+    from the last day backwards, they give each day's factor on the close.
+    """
+    per_run = keep_latest(clean_bars(raw), ("symbol", "date", "snapshot"))
+    bars = finish_curated(keep_latest(per_run)).withColumn(
+        "_day", F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
+    )
+    run = Window.partitionBy("symbol", "snapshot").orderBy("_day")
+    links = (
+        per_run.where("close > 0 AND adj_close > 0")
+        .select("symbol", "date", "snapshot", (F.col("adj_close") / F.col("close")).alias("_ratio"))
+        .join(bars.select("symbol", "date", "_day"), ["symbol", "date"])
+        .withColumn("_next", F.lead(F.struct("_day", "_ratio")).over(run))
+        .where("_next._day = _day + 1")
+        .groupBy("symbol", "_day")
+        .agg(F.max_by(F.col("_ratio") / F.col("_next._ratio"), "snapshot").alias("_link"))
+    )
+    onwards = Window.partitionBy("symbol").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    factor = F.exp(F.sum(F.ln(F.coalesce("_link", F.lit(1.0)))).over(onwards))
+    return (
+        bars.join(links, ["symbol", "_day"], "left")
+        .withColumn("adj_close", F.col("close") * factor)
+        .select(*CURATED_COLUMNS)
+    )
+
+
 def dedupe_summary(raw: DataFrame) -> DataFrame:
     """Per (symbol, date): the winning snapshot and how many candidates it beat."""
     return clean_bars(raw).groupBy("symbol", "date").agg(
@@ -200,26 +252,27 @@ def ensure_category(df: DataFrame, symbol_map: DataFrame | None = None) -> DataF
     return fill_missing_category(df.join(listings, "symbol", "left"))
 
 
-def ensure_category_from_file(df: DataFrame, path: str) -> DataFrame:
-    """``ensure_category`` with the map read from a JSON file.
-
-    A missing, empty or malformed map is not fatal: it is reported as a
-    warning and the bars become 'uncategorized'.
-    """
+def usable_category_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The category map at ``path``; a missing, empty or malformed one is reported as a warning and gives None."""
     import warnings
 
     from tidemark.sources.config import read_category_map
 
-    if "category" in df.columns:
-        return fill_missing_category(df)
     try:
-        listings = read_category_map(df.sparkSession, path)
+        listings = read_category_map(spark, path)
         if listings.isEmpty():
             raise ValueError("the category map is empty")
     except Exception as exc:
         warnings.warn(f"category map {path} unusable ({exc}); bars are left uncategorized", stacklevel=2)
-        return ensure_category(df)
-    return ensure_category(df, listings)
+        return None
+    return listings
+
+
+def ensure_category_from_file(df: DataFrame, path: str) -> DataFrame:
+    """``ensure_category`` with the map read from a JSON file, if it is usable."""
+    if "category" in df.columns:
+        return fill_missing_category(df)
+    return ensure_category(df, usable_category_map(df.sparkSession, path))
 
 
 def select_price(df: DataFrame) -> DataFrame:

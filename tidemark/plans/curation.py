@@ -28,6 +28,11 @@ def curate_prices(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return raw_io.read_curated_prices(spark, out)
 
 
+def restate_adjusted_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Curated bars with every symbol's adjusted closes on one basis."""
+    return curate.restate_adjusted_closes(tables.price_bars(spark, root))
+
+
 def quarantine_bad_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the raw lines curation rejects to a quarantine table; read it back."""
     out = out or f"{fresh_dir(spark, 'curated')}/quarantine"

@@ -43,9 +43,18 @@ def ingest_prices(spark: SparkSession, categories_path: str, provider, start: st
     return curate.sort_bars(labelled.select(*writers.RAW_FIELDS))
 
 
-def refresh(spark: SparkSession, base: str, catalog: DataFrame) -> DataFrame:
+def curate_landed_files(spark: SparkSession, raw_root: str, symbol_map: DataFrame | None, out: str) -> DataFrame:
+    """Curate a folder of raw files, with and without categories; overwrite the curated table and read it back."""
+    raw = raw_io.read_raw_snapshots(spark, raw_root, mark_labelled=True)
+    writers.write_curated_prices(curate.curate_landed(raw, symbol_map), out)
+    return raw_io.read_curated_prices(spark, out)
+
+
+def refresh(spark: SparkSession, base: str, catalog: DataFrame, symbol_map: DataFrame | None = None) -> DataFrame:
     """Curate every snapshot under ``base``/raw and rebuild the event windows.
 
+    Files without a category column are labelled from ``symbol_map``, if given.
+
     Returns the stored row count of every configured (slug, phase), empty
     ones included.  Each step overwrites whole tables or partitions, so a
     rerun, or a restart after a stop at any point, gives the same result.
@@ -54,10 +63,9 @@ def refresh(spark: SparkSession, base: str, catalog: DataFrame) -> DataFrame:
     events.validate_catalog(catalog)
     prices_path = f"{base}/curated/prices"
     windows_path = f"{base}/curated/event_windows"
+    stored = curate_landed_files(spark, f"{base}/raw", symbol_map, prices_path)
     raw = raw_io.read_raw_snapshots(spark, f"{base}/raw")
-    writers.write_curated_prices(curate.curate_prices(raw), prices_path)
     writers.write_quarantine(curate.rejected_bars(raw), f"{base}/curated/quarantine")
-    stored = raw_io.read_curated_prices(spark, prices_path)
     writers.write_event_windows(events.event_windows(stored, catalog), windows_path, catalog)
     counts = raw_io.read_event_windows(spark, windows_path).groupBy("slug", "phase").agg(
         F.count(F.lit(1)).alias("rows")
@@ -76,4 +84,19 @@ def run_pipeline(spark: SparkSession, base: str, categories_path: str, events_pa
     if provider is not None:
         rows = ingest_prices(spark, categories_path, provider, **fetch_options)
         writers.write_raw_snapshot(rows, f"{base.rstrip('/')}/raw", taken_at or datetime.now(timezone.utc))
-    return refresh(spark, base, catalog)
+    return refresh(spark, base, catalog, curate.usable_category_map(spark, categories_path))
+
+
+def collect_and_refresh(spark: SparkSession, base: str, quotes: DataFrame, symbol_map: DataFrame,
+                        catalog: DataFrame, taken_at: datetime) -> DataFrame:
+    """Land collected quotes beside earlier runs, refresh everything, and return the window rows.
+
+    ``quotes`` are wide provider batches.  An invalid catalog or a run without
+    rows fails before anything is overwritten.
+    """
+    events.validate_catalog(catalog)
+    rows = cats.collect_quotes(quotes, symbol_map)
+    writers.write_raw_snapshot(rows, f"{base.rstrip('/')}/raw", taken_at)
+    refresh(spark, base, catalog, symbol_map)
+    configured = catalog.select("slug")
+    return raw_io.read_event_windows(spark, f"{base.rstrip('/')}/curated/event_windows").join(configured, "slug", "left_semi")

@@ -65,11 +65,12 @@ def _snapshot_headers(spark: SparkSession, raw_root: str, entries: list[str] | N
 
 
 def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = False,
-                       entries: list[str] | None = None) -> DataFrame:
+                       entries: list[str] | None = None, mark_labelled: bool = False) -> DataFrame:
     """Every landed CSV snapshot under ``raw_root`` in the raw-bar layout.
 
     A snapshot is a flat ``<name>.csv`` file or a ``snapshot=<name>`` folder;
-    ``entries`` names those to read, if not all.
+    ``entries`` names those to read, if not all.  With ``mark_labelled`` a last
+    column ``labelled`` tells whether the row's file has a category column.
 
     Snapshots may differ in column order or naming ('Adj Close', 'Date',
     ...): folders are grouped by header, each group is read with its own
@@ -102,11 +103,11 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
         )
         if flat:
             df = df.withColumn("snapshot", F.col("_metadata.file_name"))
-        df = standardize_columns(df)
+        df = standardize_columns(df).withColumn("labelled", F.lit("category" in header))
         for c in [*RAW_FIELDS, "fetched_at"]:
             if c not in df.columns:
                 df = df.withColumn(c, F.lit(None).cast("string"))
-        frames.append(df.select(*RAW_FIELDS, "fetched_at", "snapshot"))
+        frames.append(df.select(*RAW_FIELDS, "fetched_at", "snapshot", "labelled"))
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
@@ -117,6 +118,7 @@ def read_raw_snapshots(spark: SparkSession, raw_root: str, multi_line: bool = Fa
         *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
         "symbol",
         "category",
+        *["labelled"] * mark_labelled,
     )
 
 
