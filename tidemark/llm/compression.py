@@ -28,6 +28,8 @@ DEPTH = 5
 PART_BYTES = 26 << 20
 #: Bytes of text that are turned into numbers at a time.
 SLICE_BYTES = 1 << 20
+#: Bytes of text that are scored at a time.
+SCORED_BYTES = 1 << 19
 #: Stands for the end of a text; no UTF-8 text has this byte.
 END = 0xFF
 
@@ -188,7 +190,7 @@ def _scored(key: tuple, docs: pa.Table, costs: pa.Table) -> pa.Table:
         tables.append((Lookup(values[order]), own["cost"].to_numpy()[order], own["known"].to_numpy()[order]))
     (codes, code_costs, _), (words, word_costs, known) = tables
     out = []
-    for batch in texts.slices(docs.combine_chunks().to_batches(), limit=SLICE_BYTES):
+    for batch in texts.slices(docs.combine_chunks().to_batches(), limit=SCORED_BYTES):
         block = Block(batch.column("text"))
         at = words.of(block.words)
         sums = lambda x, starts: np.diff(np.r_[0, np.cumsum(x)][starts])
