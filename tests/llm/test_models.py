@@ -53,6 +53,16 @@ def test_disguised_insults(make_docs, scorer):
     assert [s >= 0.5 for s in scores] == [True] * 5 + [False] * 4
 
 
+def test_learning_from_texts_that_open_alike(make_docs):
+    # Made-up texts of one source under one long header; a mild insult stands for a toxic label.
+    header = "minutes of the weekly meeting of the river and harbour committee, page one: "
+    texts = [f"{header}item {k} was read again" + " idiot" * (k % 4 == 0) for k in range(200)]
+    labels = make_docs(texts).selectExpr("doc_id", "text", "cast(text like '%idiot%' as int) as toxic")
+    asked = make_docs([f"{header}what an idiot", f"{header}what a day"])
+    scores = [r["score"] for r in toxicity.score_toxicity(asked, toxicity.learn(labels)).orderBy("doc_id").collect()]
+    assert [s >= 0.5 for s in scores] == [True, False]
+
+
 def test_learning_from_nothing(make_docs):
     empty = make_docs(["x"]).selectExpr("doc_id", "text", "1 as toxic").limit(0)
     assert toxicity.score_toxicity(make_docs(["some text"]), toxicity.learn(empty)).count() == 1
