@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -103,3 +104,16 @@ def test_edited_texts_are_nearer_than_other_texts(odd_docs, odd_texts):
     assert 0.2 < rows["near_edited"].median() < 0.6
     assert rows["near_next"].median() < 0.05
     assert (rows["near_edited"] > rows["near_next"]).mean() > 0.95
+
+
+def numbered_words(first, end):
+    return [f"word{k * k}" for k in range(first, end)]
+
+
+def test_inserted_words_leave_texts_alike():
+    words = numbered_words(0, 2000)
+    inserted = [w + " more" * (k % 400 == 200) for k, w in enumerate(words)]
+    own, other = fingerprints.anchors(pa.array([" ".join(words), " ".join(inserted)]))
+    assert fingerprints.likeness(own, other) > 0.9
+    turned = " ".join(words[1000:] + words[:1000])
+    assert 0.3 < fingerprints.likeness(own, fingerprints.anchors(pa.array([turned]))[0]) < 0.7

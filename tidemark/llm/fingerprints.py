@@ -4,12 +4,13 @@ A k-mer is an anchor if the least of its inner substrings lies at one of its
 edges.  That depends on the k-mer alone, so an edit moves or removes only
 the anchors it touches.  A fingerprint keeps the anchors with the least
 hashes and where they stand, and two fingerprints are compared by the anchors
-that agree on how far one text is shifted against the other.
+that follow one another in the same order in both texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,8 +68,17 @@ def anchors(column: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def longest_rise(places: list[int]) -> int:
+    """Length of the longest strictly increasing chain within the places."""
+    ends: list[int] = []
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the least anchors of both texts together that both have, at one shift; 1 for two empty texts."""
+    """Share of the least anchors of both texts together that both have, in the same order; 1 for two empty texts."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     _, x, y = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
@@ -78,8 +88,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     reach = min([side[-1, 0] for side in (a, b) if len(side) == KEPT], default=np.inf)
     union = np.union1d(a[:, 0], b[:, 0])
     known = a[x, 0] <= reach
-    shifts = (a[x, 1] - b[y, 1])[known]
-    agreeing = np.unique(shifts, return_counts=True)[1].max() if len(shifts) else 0
+    x, y = x[known], y[known]
+    agreeing = longest_rise(b[y[np.argsort(a[x, 1])], 1].tolist())
     return float(agreeing / np.count_nonzero(union <= reach))
 
 
