@@ -117,3 +117,25 @@ def test_inserted_words_leave_texts_alike():
     assert fingerprints.likeness(own, other) > 0.9
     turned = " ".join(words[1000:] + words[:1000])
     assert 0.3 < fingerprints.likeness(own, fingerprints.anchors(pa.array([turned]))[0]) < 0.7
+
+
+def test_a_passage_shared_by_long_texts_is_found():
+    passage = " ".join(f"shared{k * k}" for k in range(30))
+    own, other = (" ".join([*(f"{name}{k * k}" for k in range(10_000)), passage, name * 50]) for name in ("left", "right"))
+    a, b = fingerprints.anchors(pa.array([own, other]))
+    assert fingerprints.likeness(a, b) > 0
+    assert len(fingerprints.written(a)) > len(own) / 2
+    gaps = [int(fingerprints.written(a)[k + 8 : k + 10], 16) for k in range(0, 10 * len(a), 10)]
+    assert np.cumsum(gaps).tolist() == a[:, 1].tolist()
+
+
+def test_common_subsequences():
+    rng = np.random.default_rng(2)
+    for kinds in (2, 5, 40, 1000):
+        for _ in range(20):
+            a, b = (rng.integers(0, kinds, rng.integers(0, 80)) for _ in range(2))
+            best = np.zeros((len(a) + 1, len(b) + 1), int)
+            for i, x in enumerate(a):
+                for j, y in enumerate(b):
+                    best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+            assert fingerprints.common_in_order(a, b) == best[-1, -1]

@@ -2,9 +2,9 @@
 
 A k-mer is an anchor if the least of its inner substrings lies at one of its
 edges.  That depends on the k-mer alone, so an edit moves or removes only
-the anchors it touches.  A fingerprint keeps the anchors with the least
-hashes and where they stand, and two fingerprints are compared by the anchors
-that follow one another in the same order in both texts.
+the anchors it touches.  A fingerprint holds all anchors of a text and where
+they stand, and two fingerprints are compared by the anchors that follow one
+another in the same order in both texts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from tidemark.llm import text as texts
 
 #: Bytes of an anchor and of its inner substrings.
 ANCHOR, INNER = 24, 8
-#: Anchors in a fingerprint.
-KEPT = 64
+#: An anchor as written: its hash and the bytes since the anchor before it, never more than `ANCHOR`.
+WRITTEN = np.dtype([("hash", ">u4"), ("gap", "u1")])
 #: Texts that one task handles together, about.
 PART_TEXTS = 4_000
 #: Parts at most, so that the table of their first ids can always be broadcast.
@@ -32,7 +33,7 @@ MOST_PARTS = 10_000
 
 
 def anchors(column: pa.Array) -> list[np.ndarray]:
-    """For each text its anchors as (hash, position) rows, least hashes first.
+    """For each text its anchors as (hash, position) rows in the order of the text.
 
     A text too short for an anchor has one made of all of it; an empty text has none.
     """
@@ -50,17 +51,7 @@ def anchors(column: pa.Array) -> list[np.ndarray]:
         value = hashes.of(place, place + ANCHOR) >> np.uint64(32)
         cuts = np.searchsorted(place, starts)
         for row, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a:
-                own = value[a:b]
-                if b - a > 8 * KEPT:
-                    few = np.flatnonzero(own <= np.partition(own, 4 * KEPT)[4 * KEPT])
-                    if len(np.unique(own[few])) < KEPT:  # a text that repeats itself
-                        few = np.arange(b - a)
-                else:
-                    few = np.arange(b - a)
-                least_values, first = np.unique(own[few], return_index=True)
-                picked = few[first[:KEPT]]
-                found[row] = np.stack([least_values[:KEPT].astype(np.int64), place[a:b][picked] - starts[row]], 1)
+            found[row] = np.stack([value[a:b].astype(np.int64), place[a:b] - starts[row]], 1)
     for row, (a, b) in enumerate(zip(starts, starts[1:])):
         if b > a and not len(found[row]):
             whole = hashes.of(np.array([a]), np.array([b])) >> np.uint64(32)
@@ -77,25 +68,59 @@ def longest_rise(places: list[int]) -> int:
     return len(ends)
 
 
+def _alike_until(a: np.ndarray, b: np.ndarray) -> int:
+    """How many first values of both arrays are equal."""
+    short = min(len(a), len(b))
+    other = a[:short] != b[:short]
+    return int(other.argmax()) if other.any() else short
+
+
+def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence of two arrays."""
+    head = _alike_until(a, b)
+    a, b = a[head:], b[head:]
+    tail = _alike_until(a[::-1], b[::-1])
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
+    a, b = a[np.isin(a, b)], b[np.isin(b, a)]
+    order = np.argsort(b, kind="stable")
+    first, end = (np.searchsorted(b[order], a, side) for side in ("left", "right"))
+    counts = end - first
+    pairs = int(counts.sum())
+    if pairs <= 8 * (len(a) + len(b)):
+        # The places of one value run backwards, so that a chain takes at most one of them.
+        at = np.repeat(end - 1 + np.cumsum(counts) - counts, counts) - np.arange(pairs)
+        return head + tail + longest_rise(order[at].tolist())
+
+    # Many repeated values: one bit for each place in b, cleared where a longer subsequence ends.
+    @lru_cache(maxsize=1000)
+    def places(start: int, stop: int) -> int:
+        bits = np.zeros(len(b), bool)
+        bits[order[start:stop]] = True
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    every = open_places = (1 << len(b)) - 1
+    for start, stop in zip(first.tolist(), end.tolist()):
+        hit = open_places & places(start, stop)
+        open_places = ((open_places + hit) | (open_places - hit)) & every
+    return head + tail + len(b) - open_places.bit_count()
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the least anchors of both texts together that both have, in the same order; 1 for two empty texts."""
+    """Share of the anchors of both texts together that both have, in the same order; 1 for two empty texts."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    _, x, y = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
-    if not len(x):
-        return 0.0
-    # Of the union's least hashes, those beyond the shorter list's reach are unknown.
-    reach = min([side[-1, 0] for side in (a, b) if len(side) == KEPT], default=np.inf)
-    union = np.union1d(a[:, 0], b[:, 0])
-    known = a[x, 0] <= reach
-    x, y = x[known], y[known]
-    agreeing = longest_rise(b[y[np.argsort(a[x, 1])], 1].tolist())
-    return float(agreeing / np.count_nonzero(union <= reach))
+    _, which = np.unique(np.concatenate([a[:, 0], b[:, 0]]), return_inverse=True)
+    x, y = which[: len(a)], which[len(a) :]
+    size = int(which.max()) + 1
+    together = np.maximum(np.bincount(x, minlength=size), np.bincount(y, minlength=size)).sum()
+    return float(common_in_order(x, y) / together)
 
 
 def written(found: np.ndarray) -> str:
-    """A fingerprint as text: 8 hexadecimal digits of hash and 8 of position for each anchor."""
-    return found.astype(">u4").tobytes().hex()
+    """A fingerprint as text: for each anchor 8 hexadecimal digits of hash and 2 of the bytes since the one before."""
+    rows = np.empty(len(found), WRITTEN)
+    rows["hash"], rows["gap"] = found[:, 0], np.diff(found[:, 1], prepend=0)
+    return rows.tobytes().hex()
 
 
 def _edited(own: str, following: str) -> str:
