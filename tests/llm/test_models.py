@@ -53,6 +53,16 @@ def test_disguised_insults(make_docs, scorer):
     assert [s >= 0.5 for s in scores] == [True] * 5 + [False] * 4
 
 
+def test_insults_among_spaced_letters_and_without_letters(make_docs):
+    # Made-up texts in which two mild insults stand for a toxic label.
+    plain = ["he is a man of the river", "i am what they read", "a classic day for a stone"]
+    texts = [f"{k} {plain[k % 3]}" + [" moron", "", " goose", ""][k % 4] for k in range(300)]
+    labels = make_docs(texts).selectExpr("doc_id", "text", "cast(text rlike 'moron|goose' as int) as toxic")
+    asked = ["he is a m o r o n", "h e i s a m o r o n", "a m 0 r 0 n i a m", "what a 90053", "he is a m a n", "a c l a s s i c", "in 2024"]
+    scores = [r["score"] for r in toxicity.score_toxicity(make_docs(asked), toxicity.learn(labels)).orderBy("doc_id").collect()]
+    assert [s >= 0.5 for s in scores] == [True] * 4 + [False] * 3
+
+
 def test_learning_from_texts_that_open_alike(make_docs):
     # Made-up texts of one source under one long header; a mild insult stands for a toxic label.
     header = "minutes of the weekly meeting of the river and harbour committee, page one: "
