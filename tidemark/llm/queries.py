@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, compression, exact, fingerprints, language, packing, similarity, suffixes, text, toxicity, urls
+from tidemark.llm import (
+    alignment,
+    bpe,
+    compression,
+    exact,
+    fingerprints,
+    language,
+    lines,
+    packing,
+    similarity,
+    suffixes,
+    text,
+    toxicity,
+    urls,
+)
 
 
 def vocabulary() -> str:
@@ -80,3 +94,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
     )
+
+
+def aligned_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_vocabularies(text.documents(spark, root), *files)
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one holds."""
+    return lines.drop_shared_lines(text.documents(spark, root))
