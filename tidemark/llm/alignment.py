@@ -26,11 +26,11 @@ from tidemark.llm import text
 from tidemark.sources.workspace import fresh_dir
 
 #: Texts are aligned together up to this many bytes, and share one list of linked pairs.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 #: Ends that one piece of the merge covers.
 PIECE_ENDS = 1 << 16
-#: A task forgets the runs it has encoded when they hold more bytes than this.
-MEMORY_BYTES = 24 << 20
+#: A task forgets the runs it has encoded when there are more than this.
+MEMORY_RUNS = 250_000
 
 #: White space and what follows it: no token reaches from another character into these kinds of white space.
 RUNS = re.compile(rb"[ \t\n]*[^ \t\n]+|[ \t\n]+")
@@ -46,38 +46,26 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Encodes texts with a space before them; remembers the tokens of each run of characters."""
+    """Tokens with their bytes; encodes texts that start with white space."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.runs: dict[bytes, bytes | None] = {}
-        self.held = 0
 
     def ids(self, texts: list[str]) -> list[list[int]]:
-        """The ids of whole texts, which start with white space."""
         raise NotImplementedError
 
-    def _checked(self, texts: list[bytes]) -> list[bytes | None]:
-        """The ids of each text, or None if the tokens' bytes aren't those of the text."""
-        found = self.ids([t.decode() for t in texts])
-        return [
-            np.array(ids, "<u4").tobytes() if b"".join(map(self.tokens.__getitem__, ids)) == t else None
-            for t, ids in zip(texts, found)
-        ]
-
-    def encode(self, texts: list[bytes]) -> list[bytes | None]:
-        if self.held > MEMORY_BYTES:
-            self.runs, self.held = {}, 0
-        split = [[t] if RARE_SPACE.search(t.decode()) else RUNS.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.runs))
-        self.runs.update(zip(new, self._checked(new)))
-        self.held += sum(map(len, new))
-        encoded = []
-        for runs in split:
-            ids = list(map(self.runs.__getitem__, runs))
-            encoded.append(None if None in ids else b"".join(ids))
-        return encoded
+    def encoded(self, runs: list[bytes]) -> list[bytes | None]:
+        """The ids of each run, or None if the tokens' bytes aren't those of the run."""
+        found = self.ids([run.decode() for run in runs])
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        ids = np.fromiter(chain.from_iterable(found), "<u4", ends[-1] if len(ends) else 0)
+        covered = np.append(0, np.cumsum(self.sizes[ids]))[ends]
+        as_bytes = ids.tobytes()
+        cut = [as_bytes[4 * x : 4 * y] for x, y in zip([0, *ends.tolist()], ends.tolist())]
+        if b"".join(map(self.tokens.__getitem__, ids.tolist())) == b"".join(runs) and (covered == np.cumsum(list(map(len, runs)))).all():
+            return cut
+        return [c if b"".join(map(self.tokens.__getitem__, f)) == run else None for run, f, c in zip(runs, found, cut)]
 
 
 class ByteVocabulary(Vocabulary):
@@ -115,6 +103,28 @@ class PieceVocabulary(Vocabulary):
         return [[self.space] if t == " " else ids if t[0] == " " else ids[1:] for t, ids in zip(texts, found)]
 
 
+class Encoder:
+    """Encodes texts with two vocabularies; remembers the tokens of each run of characters."""
+
+    def __init__(self, *vocabularies: Vocabulary):
+        self.vocabularies = vocabularies
+        self.runs: dict[bytes, tuple[bytes | None, ...]] = {}
+
+    def encode(self, texts: list[bytes]) -> list[tuple[bytes, ...]]:
+        """The ids of each text in every vocabulary, or none at all if one of them can't restore the text."""
+        nothing = (b"",) * len(self.vocabularies)
+        if len(self.runs) > MEMORY_RUNS:
+            self.runs = {}
+        split = [[t] if RARE_SPACE.search(t.decode()) else RUNS.findall(t) for t in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.runs))
+        self.runs.update(zip(new, zip(*[v.encoded(new) for v in self.vocabularies])))
+        encoded = []
+        for runs in split:
+            sides = list(zip(*map(self.runs.__getitem__, runs))) or [(b"",)] * len(nothing)
+            encoded.append(nothing if any(None in side for side in sides) else tuple(map(b"".join, sides)))
+        return encoded
+
+
 def merge_pieces(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Where pieces of ``size`` steps begin and end in the merge of two sorted arrays, equal values of ``a`` first."""
     steps = np.append(np.arange(0, len(a) + len(b), size), len(a) + len(b))
@@ -182,39 +192,49 @@ class _Decimals:
         return flat[flat != 0], np.cumsum(sizes + 1)[place_b[last_b]]
 
 
+def _group_digests(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, groups: np.ndarray,
+                   decimals: _Decimals) -> list[str]:
+    """The digest of each text's groups; ``groups`` counts those up to the text's end."""
+    written, group_ends = decimals.groups(a, b, last_a, last_b)
+    ends = np.append(0, group_ends)[groups].tolist()
+    return [hashlib.sha256(written[x : y - 1]).hexdigest() if y > x else "" for x, y in zip([0, *ends], ends)]
+
+
+def _linked_pairs(pairs: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
+    """(distinct pairs, texts that hold each, each text's pairs as places among them, how often it links each)."""
+    linked, place = np.unique(pairs, return_inverse=True)
+    size = max(len(linked), 1)
+    held, times = np.unique(owner * size + place, return_counts=True)
+    cuts = np.searchsorted(held, np.arange(texts + 1) * size).tolist()
+    held %= size
+    sides = [[side[x:y].astype("<u4").tobytes() for x, y in zip(cuts, cuts[1:])] for side in (held, times)]
+    return linked, np.bincount(held, minlength=len(linked)), *sides
+
+
 def _align(batches: Iterator[pa.RecordBatch], first: Vocabulary, second: Vocabulary) -> Iterator[dict]:
     """For each block of texts, what is known of each text and which pairs of ids its texts link."""
+    encoder = Encoder(first, second)
     decimals = _Decimals(max(len(first.tokens), len(second.tokens)))
     for block in text.slices(batches, limit=BLOCK_BYTES):
         texts = [b" " + t if t else b"" for t in block.column("text").cast(pa.binary()).to_pylist()]
-        pairs = list(zip(first.encode(texts), second.encode(texts)))
-        pairs = [(b"", b"") if x is None or y is None else (x, y) for x, y in pairs]
-        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*pairs))
-        text_a, text_b = (np.cumsum([len(ids) // 4 for ids in side]) for side in zip(*pairs))
+        sides = list(zip(*encoder.encode(texts)))
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in sides)
+        text_a, text_b = (np.cumsum([len(ids) // 4 for ids in side]) for side in sides)
         left, right, last_a, last_b = overlaps(np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b]))
         # Every text ends with a group, so no group or overlap spans two texts.
-        owner = np.searchsorted(text_a, left, "right")
         groups = np.searchsorted(last_a, text_a)
-        written, group_ends = decimals.groups(a, b, last_a, last_b)
-        ends = np.append(0, group_ends)[groups]
-        digests = [
-            hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else ""
-            for start, end in zip([0, *ends.tolist()], ends.tolist())
-        ]
-        linked, place = np.unique(a[left] * len(second.tokens) + b[right], return_inverse=True)
-        held, times = np.unique(owner * max(len(linked), 1) + place, return_counts=True)
-        holder, held = held // max(len(linked), 1), held % max(len(linked), 1)
-        cuts = np.searchsorted(holder, np.arange(len(texts) + 1)).tolist()
+        owner = np.searchsorted(text_a, left, "right")
+        linked, documents, pairs, times = _linked_pairs(a[left] * len(second.tokens) + b[right], owner, len(texts))
         yield {
             "doc_id": block.column("doc_id"),
             "n_a": np.diff(text_a, prepend=0),
             "n_b": np.diff(text_b, prepend=0),
             "n_groups": np.diff(groups, prepend=0),
             "n_links": np.bincount(owner, minlength=len(texts)),
-            "groups_sha256": digests,
-            "pairs": [held[x:y].astype("<u4").tobytes() for x, y in zip(cuts, cuts[1:])],
-            "times": [times[x:y].astype("<u4").tobytes() for x, y in zip(cuts, cuts[1:])],
-            "linked": (linked // len(second.tokens), linked % len(second.tokens), np.bincount(held, minlength=len(linked))),
+            "groups_sha256": _group_digests(a, b, last_a, last_b, groups, decimals),
+            "pairs": pairs,
+            "times": times,
+            "linked": (linked // len(second.tokens), linked % len(second.tokens), documents),
         }
 
 
