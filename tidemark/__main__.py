@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import curation, measures, models, studies
+from tidemark.plans import curation, history, measures, models, studies
 
-JOB_MODULES = (studies, measures, curation, models)
+JOB_MODULES = (studies, measures, curation, models, history)
 
 
 def find_job(name: str):
