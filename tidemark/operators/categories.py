@@ -78,8 +78,8 @@ def raw_category_mismatches(curated: DataFrame, symbol_map: DataFrame) -> DataFr
     return agg.where(F.col("mismatched") > 0)
 
 
-def unpivot_quotes(batches: DataFrame) -> DataFrame:
-    """Wide provider batches -> one row per (batch row, ticker): the long raw layout.
+def unpivot_quotes(batches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wide provider batches -> one row per (batch row, ticker): the long raw layout, then the columns in ``keep``.
 
     The value lists are aligned with ``symbols``; NaN becomes NULL, all-NULL
     rows and repeated dates are kept.  ``date`` is the UTC calendar date of
@@ -89,8 +89,8 @@ def unpivot_quotes(batches: DataFrame) -> DataFrame:
 
     fields = ["open", "high", "low", "close", "adj_close", "volume"]
     zipped = F.arrays_zip(F.col("symbols").alias("symbol"), *[F.col(f).alias(f) for f in fields])
-    rows = batches.select(utc_date("date").alias("date"), F.inline(zipped))
-    return rows.select("date", *[nan_to_null(f).alias(f) for f in fields], "symbol")
+    rows = batches.select(utc_date("date").alias("date"), *keep, F.inline(zipped))
+    return rows.select("date", *[nan_to_null(f).alias(f) for f in fields], "symbol", *keep)
 
 
 def collect_quotes(batches: DataFrame, symbol_map: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import categories as cats
-from tidemark.operators import curate, quality
+from tidemark.operators import curate, overlap, quality
 from tidemark.plans.inputs import curated
 from tidemark.sinks import writers
 from tidemark.sources import raw as raw_io
@@ -108,6 +108,13 @@ def approx_distinct_symbols_by_run(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_distinct_symbols_by_run(tables.price_bars(spark, root))
 
 
+def approx_shared_symbols_by_year(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Store summaries of the runs that ``table`` lacks, then estimate the symbols that years share."""
+    table = table or f"{fresh_dir(spark, 'summaries')}/symbols"
+    overlap.add_runs(spark, tables.price_bars(spark, root), table)
+    return overlap.shared_symbols(overlap.read_summaries(spark, table))
+
+
 def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.bar_coverage(curated(spark, root))
 
