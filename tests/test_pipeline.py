@@ -108,3 +108,80 @@ def test_command_line_runs_a_job(spark, sf001):
     out = tempfile.mkdtemp(prefix="cli-") + "/event_index"
     assert main(["run", "event_index", "--tables", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+class CountingProvider(FileQuoteProvider):
+    """Notes every call in a file of its own; answers for a lone symbol as a flat table with provider-style names."""
+
+    def __init__(self, path, log):
+        super().__init__(path)
+        self.log = log
+
+    def fill(self, wanted):
+        import uuid
+
+        with open(f"{self.log}/{uuid.uuid4().hex}", "w", encoding="utf-8") as note:
+            json.dump({s: [[str(day) for day in r] for r in ranges] for s, ranges in wanted.items()}, note)
+        got = super().fill(wanted)
+        if len(wanted) == 1:
+            got = got.drop(columns="symbol").rename(columns={"adj_close": "Adj Close", "close": "Close"}).set_index("date")
+        return got
+
+
+def calls(log):
+    found = [json.load(open(os.path.join(log, name), encoding="utf-8")) for name in os.listdir(log)]
+    return sorted(found, key=lambda call: sorted(call))
+
+
+def test_the_collect_command_asks_once_per_batch(spark, config_dir, quotes_file, monkeypatch):
+    from pyspark import cloudpickle
+
+    from tests import test_pipeline
+    from tidemark.__main__ import main
+
+    cloudpickle.register_pickle_by_value(test_pipeline)
+    base, log = tempfile.mkdtemp(prefix="collect-"), tempfile.mkdtemp(prefix="calls-")
+    monkeypatch.setattr(test_pipeline, "recorded", test_pipeline.CountingProvider(quotes_file, log), raising=False)
+    assert main(["collect", "--base", base, "--categories", f"{config_dir}/categories.json", "--events", f"{config_dir}/events.json",
+                 "--provider", "tests.test_pipeline:recorded", "--start", "2020-03-01", "--end", "2020-03-31", "--pause", "0"]) == 0
+    assert [sorted(c) for c in calls(log)] == [["AAA", "BBB", "CCC", "ZZZ"]]
+    assert spark.read.parquet(f"{base}/curated/prices").count() == 93
+
+
+def test_only_missing_days_are_collected_and_existing_bars_stay(spark, config_dir, quotes_file):
+    from pyspark import cloudpickle
+
+    from tests import test_pipeline
+    from tidemark.plans.pipeline import fill_history_gaps
+    from tidemark.sinks import upsert
+
+    cloudpickle.register_pickle_by_value(test_pipeline)
+    base, log = tempfile.mkdtemp(prefix="gaps-"), tempfile.mkdtemp(prefix="calls-")
+    provider = test_pipeline.CountingProvider(quotes_file, log)
+    # Made-up earlier bars: 'AAA' lacks all but three days, 'BBB' the 31st only, 'CCC' everything.
+    kept = [("AAA", d) for d in (1, 10, 11)] + [("BBB", d) for d in range(1, 31)]
+    old = spark.createDataFrame(
+        [("old", dt.datetime(2020, 3, 31), f"2020-03-{d:02d}", 9.0, 9.0, 9.0, 9.0, 9.0, 9.0, s, "kept") for s, d in kept],
+        "snapshot string, fetched_at timestamp, date string, open double, high double, low double, close double, "
+        "adj_close double, volume double, symbol string, category string",
+    )
+    upsert.merge_snapshots(spark, old, f"{base}/prices")
+    listings = read_category_map(spark, os.path.join(config_dir, "categories.json"))
+
+    def fill(day):
+        taken_at = dt.datetime(2020, 4, day, tzinfo=dt.timezone.utc)
+        added = fill_history_gaps(spark, f"{base}/raw", f"{base}/prices", listings, provider, taken_at,
+                                  start="2020-03-01", end="2020-03-31", batch_size=2, pause_seconds=0)
+        return {(r["symbol"], r["date"].day, r["close"], r["category"]) for r in added.collect()}
+
+    expected = {(s, d, 0.5 + d, "energy" if s != "AAA" else "tech") for s in ("AAA", "BBB", "CCC") for d in range(1, 32)
+                if (s, d) not in kept}
+    assert fill(1) == expected
+    assert calls(log) == [
+        {"AAA": [["2020-03-02", "2020-03-09"], ["2020-03-12", "2020-03-31"]], "BBB": [["2020-03-31", "2020-03-31"]]},
+        {"CCC": [["2020-03-01", "2020-03-31"]]},
+        {"ZZZ": [["2020-03-01", "2020-03-31"]]},
+    ]
+    assert fill(2) == set()
+    stored = {(r["symbol"], r["date"].day, r["close"], r["category"]) for r in upsert.read_stored(spark, f"{base}/prices").collect()}
+    assert stored == expected | {(s, d, 9.0, "kept") for s, d in kept}

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import categories as cats
-from tidemark.operators import curate, events
-from tidemark.sinks import writers
+from tidemark.operators import curate, events, gaps
+from tidemark.sinks import upsert, writers
 from tidemark.sources import raw as raw_io
 from tidemark.sources.config import read_category_map, read_event_catalog
-from tidemark.sources.provider import fetch_daily_bars
+from tidemark.sources.provider import fetch_daily_bars, fetch_missing_bars
 
 HISTORY_START = "2000-01-01"
 
@@ -31,12 +31,13 @@ def ingest_prices(spark: SparkSession, categories_path: str, provider, start: st
     """Category map -> long, categorised raw bars of every listed symbol, sorted.
 
     A symbol listed twice is requested once and labelled with its last
-    listing's category.
+    listing's category.  The provider is asked here, once per batch of symbols;
+    its answers are stored before anything else is done with them.
     """
     end = end or datetime.now(timezone.utc).strftime("%Y-%m-%d")
     listings = read_category_map(spark, categories_path)
     symbols = listings.groupBy("symbol").agg(F.min("position").alias("position"))
-    bars = curate.standardize_columns(
+    bars = writers.store_collected_rows(
         fetch_daily_bars(symbols, provider, start, end, batch_size, concurrency, pause_seconds)
     )
     labelled = cats.lookup_category(bars, listings)
@@ -100,3 +101,26 @@ def collect_and_refresh(spark: SparkSession, base: str, quotes: DataFrame, symbo
     refresh(spark, base, catalog, symbol_map)
     configured = catalog.select("slug")
     return raw_io.read_event_windows(spark, f"{base.rstrip('/')}/curated/event_windows").join(configured, "slug", "left_semi")
+
+
+def fill_history_gaps(spark: SparkSession, raw_root: str, table: str, symbol_map: DataFrame, provider, taken_at: datetime,
+                      start: str = HISTORY_START, end: str | None = None, batch_size: int = 5, concurrency: int = 4,
+                      pause_seconds: float = 2.0) -> DataFrame:
+    """Collect only the bars that the incrementally maintained ``table`` lacks; returns the bars added.
+
+    The provider is asked for each listed symbol on the days without a bar.  Its answers land as one
+    new snapshot, which must be later than all earlier ones, and are merged into the table; existing bars stay as they are.  With nothing new,
+    nothing is written.
+    """
+    held = upsert.read_stored(spark, table).select("symbol", "date")
+    end = end or taken_at.astimezone(timezone.utc).strftime("%Y-%m-%d")
+    missing = gaps.missing_ranges(held, symbol_map, start, end)
+    bars = cats.lookup_category(fetch_missing_bars(missing, provider, batch_size, concurrency, pause_seconds), symbol_map)
+    # A provider may answer with more than it was asked for.
+    new = writers.store_collected_rows(bars.select(*writers.RAW_FIELDS).join(held, ["symbol", "date"], "left_anti"))
+    if new.isEmpty():
+        return spark.createDataFrame([], raw_io.CURATED_SCHEMA)
+    landed = writers.land_snapshot(new, raw_root, taken_at).rsplit("/", 1)[1]
+    raw = raw_io.read_raw_snapshots(spark, raw_root, entries=[landed])
+    upsert.merge_snapshots(spark, raw, table)
+    return curate.curate_prices(raw)

@@ -33,18 +33,15 @@ def snapshot_name(taken_at: datetime) -> str:
     return f"quotes_{stamp}.csv"
 
 
-def write_raw_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> str:
-    """Land one collection run as a CSV snapshot with a header; older snapshots stay.
-
-    Fails when the run produced no rows.  Rows are written sorted by symbol,
-    then date, with their text as it is.  They are computed once, into a
-    staging table, so a provider behind them is asked once.
-    """
+def store_collected_rows(rows: DataFrame) -> DataFrame:
+    """The rows of a collection run, computed once and read back, so a provider behind them is asked once."""
     staged = f"{fresh_dir(rows.sparkSession, 'landing')}/rows"
-    rows.select(*RAW_FIELDS).write.parquet(staged)
-    rows = rows.sparkSession.read.schema(rows.select(*RAW_FIELDS).schema).parquet(staged)
-    if rows.isEmpty():
-        raise ValueError("the collection run returned no rows")
+    rows.write.parquet(staged)
+    return rows.sparkSession.read.schema(rows.schema).parquet(staged)
+
+
+def land_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> str:
+    """Write stored rows as a new CSV snapshot with a header, sorted by symbol, then date, their text as it is."""
     path = f"{raw_root.rstrip('/')}/snapshot={snapshot_name(taken_at)}"
     (
         rows.select(*RAW_FIELDS)
@@ -56,6 +53,14 @@ def write_raw_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> st
     return path
 
 
+def write_raw_snapshot(rows: DataFrame, raw_root: str, taken_at: datetime) -> str:
+    """Land one collection run as a CSV snapshot; older snapshots stay.  Fails when the run produced no rows."""
+    rows = store_collected_rows(rows.select(*RAW_FIELDS))
+    if rows.isEmpty():
+        raise ValueError("the collection run returned no rows")
+    return land_snapshot(rows, raw_root, taken_at)
+
+
 def write_curated_prices(curated: DataFrame, path: str) -> str:
     """Overwrite the curated table; all rows of a symbol land in the same file.
 

@@ -111,4 +111,4 @@ def silences(spark: SparkSession, alerts: str) -> DataFrame:
     """All alerts so far: symbol, snapshot, fetched_at, last_date, and ended_by if the symbol has returned."""
     opened = spark.read.schema(OPENED_SCHEMA).parquet(f"{alerts}/opened")
     closed = spark.read.schema(CLOSED_SCHEMA).parquet(f"{alerts}/closed")
-    return opened.join(closed, ["symbol", "snapshot"], "left")
+    return opened.join(closed, ["symbol", "snapshot"], "left").select("symbol", "snapshot", "fetched_at", "last_date", "ended_by")
