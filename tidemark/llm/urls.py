@@ -26,13 +26,13 @@ RULES = [
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
-    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    host = F.regexp_extract(url, r"(?s)^(?>.*?://)([^/?#]*)", 1)
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
     """What follows the host up to ``?``, ``#`` or the end; else empty."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^(?>.*?://)[^/?#]*(/[^?#]*)", 1), F.lit(""))
 
 
 def _with_block(keys: DataFrame, blocks: int) -> DataFrame:
