@@ -28,6 +28,8 @@ DEPTH = 5
 PART_BYTES = 26 << 20
 #: Bytes of text that are turned into numbers at a time.
 SLICE_BYTES = 1 << 20
+#: Tables of counts, two for each slice, that wait to be merged.
+MERGED_TABLES = 8
 #: Bytes of text that are scored at a time.
 SCORED_BYTES = 1 << 19
 #: Stands for the end of a text; no UTF-8 text has this byte.
@@ -166,6 +168,12 @@ def _costs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     return group[["kind", "value", "learned"]].assign(cost=costs / _LOG10)
 
 
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """One table of counts with every kind and value once."""
+    whole = pa.concat_tables(tables).group_by(["kind", "value"]).aggregate([("learned", "sum")])
+    return whole.select(["kind", "value", "learned_sum"]).rename_columns(["kind", "value", "learned"])
+
+
 def _counted(key: tuple, table: pa.Table) -> pa.Table:
     """How often each word (kind 1) and byte string (kind 0) of a part occurs in texts to learn from."""
     found = []
@@ -175,9 +183,12 @@ def _counted(key: tuple, table: pa.Table) -> pa.Table:
         for kind, values, starts in ((0, block.codes, block.code_starts), (1, block.words, block.word_starts)):
             keys, counts = tally(values, np.repeat(learned, np.diff(starts)))
             found.append(pa.table({"kind": pa.array(np.full(len(keys), kind, np.int32)), "value": keys.view(np.int64), "learned": counts}))
-    whole = pa.concat_tables(found).group_by(["kind", "value"]).aggregate([("learned", "sum")])
+        # Merging now and then keeps the counts of a few slices in memory, not those of all.
+        if len(found) > MERGED_TABLES:
+            found = [_added(found)]
+    whole = _added(found)
     part = pa.array(np.full(len(whole), key[0].as_py(), np.int32))
-    return pa.table({"part": part, "kind": whole["kind"], "value": whole["value"], "learned": whole["learned_sum"]})
+    return pa.table({"part": part, "kind": whole["kind"], "value": whole["value"], "learned": whole["learned"]})
 
 
 def _scored(key: tuple, docs: pa.Table, costs: pa.Table) -> pa.Table:
