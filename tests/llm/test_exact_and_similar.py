@@ -109,3 +109,11 @@ def test_similar_groups_of_a_large_family(make_docs, monkeypatch, small):
 def test_similar_groups_of_an_empty_table(make_docs):
     assert similarity.similar_groups(make_docs([None])).collect()[0]["component_id"] == 1
     assert similarity.similar_groups(make_docs([None]).limit(0)).count() == 0
+
+
+def test_counts_that_stopped_rule_nothing_out():
+    """Two very large sets whose stored counts fall short of their true overlap."""
+    count = np.full(similarity.GROUPS, similarity.MOST_COUNTED)
+    size = 100_000 * similarity.GROUPS
+    assert similarity.CountTree.enough(count, size, count[None], np.array([size])).all()
+    assert not similarity.CountTree.enough(count[:2] // 60, 70_000, count[None, :2], np.array([60_000])).any()

@@ -92,7 +92,8 @@ def test_urls(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url")
     # Made-up addresses with odd parts.
     more = [None, "", "example.org/es/", "http://Example.ORG/es/x?y#z", "https://a.b.example.org/en/12", "http://org", "http://org/",
-            "http://borg/", "x://com/de/://org/", "http://com?/fr/", "http://com#/de/", "http://ÉX.com/de/a\nb", "http:///p", "http://a..com/fr/"]
+            "http://borg/", "x://com/de/://org/", "http://com?/fr/", "http://com#/de/", "http://ÉX.com/de/a\nb", "http:///p", "http://a..com/fr/",
+            "http://example.org?next=http://other.com/es/x", "http://org#http://com/de/", "http://com?u=x://example.org/es/"]
     pages = pages.union(spark.createDataFrame([(-1 - k, u) for k, u in enumerate(more)], "page_id long, url string"))
     for rules in (urls.RULES, [], [(f"h{k}.com", f"/{k}", "block") for k in range(500)] + urls.RULES):
         table = spark.createDataFrame(rules, "host string, path string, verdict string")

@@ -9,8 +9,10 @@ one another, and bytes where both vocabularies end a token close a group.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -30,7 +32,7 @@ BLOCK_BYTES = 2 << 20
 #: Ends that one piece of the merge covers.
 PIECE_ENDS = 1 << 16
 #: A task forgets the runs it has encoded when there are more than this.
-MEMORY_RUNS = 250_000
+MEMORY_RUNS = 200_000
 
 #: White space and what follows it: no token reaches from another character into these kinds of white space.
 RUNS = re.compile(rb"[ \t\n]*[^ \t\n]+|[ \t\n]+")
@@ -125,6 +127,14 @@ class Encoder:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def vocabularies(byte_file: bytes, piece_file: bytes) -> tuple[Vocabulary, Vocabulary]:
+    """Both vocabularies, kept between a worker's tasks because loading them takes much memory."""
+    # A task has one core; more threads would only hold more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ByteVocabulary(byte_file), PieceVocabulary(piece_file)
+
+
 def merge_pieces(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Where pieces of ``size`` steps begin and end in the merge of two sorted arrays, equal values of ``a`` first."""
     steps = np.append(np.arange(0, len(a) + len(b), size), len(a) + len(b))
@@ -271,7 +281,7 @@ def align_vocabularies(docs: DataFrame, byte_path: str, piece_path: str) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int64()), *TEXT_FIELDS, *PAIR_FIELDS])
-        first, second = ByteVocabulary(files.value[0]), PieceVocabulary(files.value[1])
+        first, second = vocabularies(*files.value)
         number = TaskContext.get().partitionId() << 32
         for found in _align(batches, first, second):
             linked, size = found.pop("linked"), len(found["doc_id"])

@@ -119,7 +119,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0)
     # As many texts of each language, as far as there are any.
-    shares = {lang: int(1e6 * min(1, TRAINING_TEXTS / len(languages) / n)) for lang, n in sizes.items()}
+    shares = {lang: max(1, int(1e6 * min(1, TRAINING_TEXTS / len(languages) / n))) for lang, n in sizes.items()}
     share = F.create_map(*[F.lit(x) for item in shares.items() for x in item])[F.col("lang")]
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text", "lang")
 
