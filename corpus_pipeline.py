@@ -17,7 +17,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, doesn't reject."""
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     scorer = toxicity.learn(toxicity.labelled_texts(docs, labels))
-    return toxicity.score_toxicity(docs, scorer).where("score < 0.5").select(*docs.columns)
+    # A column of the documents that is called score must come through as it was.
+    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", "given_score"), scorer).where("score < 0.5")
+    return scored.drop("score").withColumnRenamed("given_score", "score").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,12 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents without the passages that they repeat or share."""
-    kept = suffixes.remove_repeats(docs, with_text=True).where("n_removed > 0").select("doc_id", "kept")
-    changed = F.col("kept").isNotNull()
+    found = suffixes.remove_repeats(docs.select("doc_id", "text"), with_text=True).where("n_removed > 0")
+    kept = found.select("doc_id", F.col("kept").alias("text_left"))
+    changed = F.col("text_left").isNotNull()
     return docs.join(kept, "doc_id", "left").select(
         *[c for c in docs.columns if c not in ("text", "n_chars")],
-        F.when(changed, F.col("kept")).otherwise(F.col("text")).alias("text"),
-        F.when(changed, F.char_length("kept")).otherwise(F.col("n_chars")).cast("long").alias("n_chars"),
+        F.when(changed, F.col("text_left")).otherwise(F.col("text")).alias("text"),
+        F.when(changed, F.char_length("text_left")).otherwise(F.col("n_chars")).cast("long").alias("n_chars"),
     ).select(*docs.columns)
 
 
