@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import categories as cats
 from tidemark.operators import curate, overlap, quality
 from tidemark.plans.inputs import curated
-from tidemark.sinks import writers
+from tidemark.sinks import history, writers
 from tidemark.sources import raw as raw_io
 from tidemark.sources import tables
 from tidemark.sources.workspace import fresh_dir
@@ -126,6 +126,20 @@ def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_UPSERT_CUTOFF = "2020-01-01T00:00:00Z"
 
 
+def build_bar_history(spark: SparkSession, root: str, cutoff: str = DEFAULT_UPSERT_CUTOFF, table: str | None = None) -> DataFrame:
+    """Store every version of every bar: snapshots fetched before ``cutoff`` first, then the later ones."""
+    table = table or f"{fresh_dir(spark, 'history')}/bars"
+    raw = tables.price_bars(spark, root)
+    at = F.to_timestamp(F.lit(cutoff))
+    names = raw.groupBy("snapshot").agg((F.min("fetched_at") < at).alias("early"))
+    # Names order the snapshots, so the first load ends before the first later name.
+    bound = names.where(~F.col("early")).agg(F.min("snapshot")).first()[0]
+    early = F.lit(True) if bound is None else F.col("snapshot") < bound
+    history.extend_bar_history(spark, raw.where(early), table)
+    history.extend_bar_history(spark, raw.where(~early), table)
+    return history.read_bar_history(spark, table)
+
+
 def upsert_curated_prices(spark: SparkSession, root: str, cutoff: str = DEFAULT_UPSERT_CUTOFF,
                           table: str | None = None) -> DataFrame:
     """Load snapshots fetched before ``cutoff``, then merge the later ones into the table.
