@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import utc_date
 from tidemark.operators import categories as cats
 from tidemark.operators import curate, overlap, quality
 from tidemark.plans.inputs import curated
@@ -154,3 +155,16 @@ def upsert_curated_prices(spark: SparkSession, root: str, cutoff: str = DEFAULT_
     upsert.merge_snapshots(spark, raw.where(F.col("fetched_at") < at), table)
     upsert.merge_snapshots(spark, raw.where(F.col("fetched_at") >= at), table)
     return upsert.curated_view(upsert.read_stored(spark, table))
+
+
+def withdraw_collection_runs(spark: SparkSession, root: str, snapshots: DataFrame | None = None, table: str | None = None) -> DataFrame:
+    """Take collection runs back out of the maintained table; by default those with rows fetched in 2020 or 2021 (UTC)."""
+    from tidemark.sinks import upsert
+
+    raw = tables.price_bars(spark, root)
+    if table is None:
+        table = f"{fresh_dir(spark, 'withdraw')}/prices"
+        upsert.merge_snapshots(spark, raw, table)
+    if snapshots is None:
+        snapshots = raw.where(F.year(utc_date("fetched_at")).isin(2020, 2021)).select("snapshot")
+    return upsert.withdraw_snapshots(spark, raw, table, snapshots)
