@@ -1,4 +1,7 @@
-"""Aligned tokens against every pair of tokens compared, with both libraries' own encodings."""
+"""Aligned tokens against every pair of tokens compared, with both libraries' own encodings.
+
+The texts are made up for the test; many are deliberately odd.
+"""
 
 from __future__ import annotations
 
@@ -63,7 +66,7 @@ def found(rows):
     return [tuple(r)[1:] for r in sorted(rows.collect(), key=lambda r: r["doc_id"])]
 
 
-def test_every_pair_of_tokens(make_docs, monkeypatch):
+def test_every_pair_of_tokens(make_docs):
     pick = random.Random(8)
     alphabet = ["the", "Über", "straße", "12345", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", " \n ", "'s", "▁", "日本語", "🙂", "\x00", "é", "<|endoftext|>", "</s>", ".", "!!"]
     texts = ["".join(pick.choice(alphabet) for _ in range(pick.randrange(25))) for _ in range(150)]

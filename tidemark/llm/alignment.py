@@ -65,7 +65,8 @@ class Vocabulary:
         covered = np.append(0, np.cumsum(self.sizes[ids]))[ends]
         as_bytes = ids.tobytes()
         cut = [as_bytes[4 * x : 4 * y] for x, y in zip([0, *ends.tolist()], ends.tolist())]
-        if b"".join(map(self.tokens.__getitem__, ids.tolist())) == b"".join(runs) and (covered == np.cumsum(list(map(len, runs)))).all():
+        same_ends = (covered == np.cumsum(list(map(len, runs)))).all()
+        if same_ends and b"".join(map(self.tokens.__getitem__, ids.tolist())) == b"".join(runs):
             return cut
         return [c if b"".join(map(self.tokens.__getitem__, f)) == run else None for run, f, c in zip(runs, found, cut)]
 
@@ -272,8 +273,9 @@ def align_vocabularies(docs: DataFrame, byte_path: str, piece_path: str) -> Data
     groups_sha256 (of the groups, written ``a1,a2|b1;a3|b2``; '' without
     tokens).  Rows that repeat an id count as documents of their own; other columns are ignored.
 
-    Texts are aligned in blocks.  A block keeps each text's linked pairs as places in the block's own list of pairs, and only that list
-    is exchanged to count documents.
+    Texts are aligned in blocks.  A block keeps each text's linked pairs as
+    places in its own list of pairs, and only that list is exchanged to count
+    documents.
     """
     spark = docs.sparkSession
     # Vocabulary files have a fixed size; executors need not find them on their own disks.

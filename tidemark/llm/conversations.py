@@ -263,7 +263,8 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     repaired = ordered.mapInArrow(run, REPAIRED_SCHEMA)
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        repaired = listed.join(repaired.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        found = repaired.withColumnRenamed("conv_id", "_id")
+        repaired = listed.join(found, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
             "conv_id",
             *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS],
             F.coalesce("audit", F.lit("")).alias("audit"),
