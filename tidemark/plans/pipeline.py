@@ -108,9 +108,10 @@ def fill_history_gaps(spark: SparkSession, raw_root: str, table: str, symbol_map
                       pause_seconds: float = 2.0) -> DataFrame:
     """Collect only the bars that the incrementally maintained ``table`` lacks; returns the bars added.
 
-    The provider is asked for each listed symbol on the days without a bar.  Its answers land as one
-    new snapshot, which must be later than all earlier ones, and are merged into the table; existing bars stay as they are.  With nothing new,
-    nothing is written.
+    The provider is asked for each listed symbol on the days without a bar.
+    Its answers land as one new snapshot, which must be later than all earlier
+    ones, and are merged into the table; existing bars stay as they are.  With
+    nothing new, no snapshot is written.
     """
     held = upsert.read_stored(spark, table).select("symbol", "date")
     end = end or taken_at.astimezone(timezone.utc).strftime("%Y-%m-%d")

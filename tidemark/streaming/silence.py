@@ -65,7 +65,8 @@ def _follow(came: DataFrame, state: DataFrame, arrivals: list[dict], max_days: i
     ])
 
     def silences(step: Column) -> Column:
-        return (step["at"] >= F.col("start")) & (step["at"] < F.col("end")) & (F.datediff(step["newest"], F.col("last_date")) > max_days)
+        inside = (step["at"] >= F.col("start")) & (step["at"] < F.col("end"))
+        return inside & (F.datediff(step["newest"], F.col("last_date")) > max_days)
 
     return (
         stretches.withColumn("last_date", F.max("last_date").over(so_far))
