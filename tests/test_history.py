@@ -103,7 +103,8 @@ def test_granger(spark):
     assert got["a", "echo"][1] > 50 > got["b", "c"][1]
     scaled = [(c, d, n, v * -8 if v is not None and c == "a" else v) for c, d, n, v in rows]
     for r in history.granger_causality(frame(spark, scaled)).collect():
-        assert r["f_stat"] == pytest.approx(got[r["cause"], r["effect"]][1], rel=1e-6)
+        before = got[r["cause"], r["effect"]][1]
+        assert r["f_stat"] == (None if before is None else pytest.approx(before, rel=1e-6))
 
 
 def test_joint_effects(spark, events):
