@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import exact, similarity
 
@@ -45,12 +46,33 @@ def test_exact_groups_of_long_and_odd_texts(make_docs, monkeypatch):
     assert exact.exact_groups(docs.limit(0)).count() == 0
 
 
-def test_keys_that_cross_partitions_get_one_name(spark, tmp_path):
-    keys = spark.range(2000).selectExpr("id as doc_id", "0L as place", "if(id % 10 = 0, 'b' || id, 'same') as key")
+@pytest.mark.parametrize("shared_hash", [False, True])
+def test_keys_that_cross_partitions_get_one_name(spark, tmp_path, monkeypatch, shared_hash):
+    if shared_hash:
+        monkeypatch.setattr(exact, "key_hash", lambda key: F.char_length(key).cast("long"))
+    key = "case when id % 10 = 0 then 'b' || id when id % 2 = 0 then 'same' else 'else' end as key"
+    keys = spark.range(2000).selectExpr("id as doc_id", "0L as content", "0L as place", key)
     names = {r["doc_id"]: r["name"] for r in exact.named(keys, f"{tmp_path}/names").collect()}
     assert len(names) == 2000
-    assert len({names[k] for k in names if k % 10}) == 1
-    assert len(set(names.values())) == 201
+    assert len({names[k] for k in names if k % 10 and k % 2}) == 1
+    assert len({names[k] for k in names if k % 10 and not k % 2}) == 1
+    assert len(set(names.values())) == 202
+
+
+def test_exact_groups_of_repeated_and_missing_ids(spark, monkeypatch):
+    """Made-up rows that repeat an id with equal and with other texts, or have none."""
+    monkeypatch.setattr(exact, "BLOCK_CHARS", 4)
+    rows = [(1, "some words"), (1, "some words"), (2, "somewords"), (2, "other"), (None, "other"), (None, "alone"), (3, None), (4, " ")]
+    docs = spark.createDataFrame([(*row, "x", "y", 5) for row in rows], "doc_id long, text string, name string, content string, level int")
+    found = sorted(((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in exact.exact_groups(docs).collect()))
+    assert found == sorted([(1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False), (2, 2, 2, True), (0, 2, 2, False), (0, 0, 1, True),
+                            (3, 4, 2, False), (4, 4, 2, True)])
+
+
+def test_long_texts_are_cut_in_one_pass(make_docs):
+    """Two made-up texts of three million characters that differ in the last."""
+    texts = ["abc" * 1_000_000, "abc" * 999_999 + "abd"]
+    assert found_exact(make_docs(texts)) == expected_exact({1: texts[0], 4: texts[1]})
 
 
 def shingle_set(text):
