@@ -122,50 +122,137 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma_ratio(zeros) + _log_gamma_ratio(ones) - _log_factorial(zeros + ones)
 
 
-def byte_costs(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+class _Level:
+    """The nodes at one depth that some codes pass, for one bit of their last byte after the other.
+
+    A node is a context of ``depth`` bytes with the bits of the next byte so far.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int):
+        keys = codes & np.uint64((1 << (8 * depth + 8)) - 1)
+        self.order = np.argsort(keys, kind="stable").astype(np.int32)
+        self.keys, self.counts = keys[self.order], counts[self.order].astype(np.float64)
+
+    def split(self, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(each code's node, zeros and ones counted at each node, a code that passes it)."""
+        nodes = self.keys >> np.uint64(8 - bit)
+        fresh = np.ones(len(nodes), bool)
+        fresh[1:] = nodes[1:] != nodes[:-1]
+        first = np.flatnonzero(fresh)
+        at = np.empty(len(nodes), np.int32)
+        at[self.order] = np.cumsum(fresh, dtype=np.int32) - 1
+        one = (self.keys >> np.uint64(7 - bit)) & np.uint64(1)
+        total, ones = np.add.reduceat(self.counts, first), np.add.reduceat(self.counts * one, first)
+        return at, total - ones, ones, self.order[first]
+
+
+def _mixed(own: np.ndarray, further: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log probability of a node's bits, share of stopping at it) from its own estimate and its subtree's."""
+    mixed = np.logaddexp(_LOG_HALF + own, _LOG_HALF + further)
+    return mixed, np.exp(_LOG_HALF + own - mixed)
+
+
+class Top:
+    """Counts and shares of stopping at depths 0 and 1, where all codes come together.
+
+    ``nodes`` has what `subtree_weights` found, summed over the contexts that
+    end in the same byte: last, node, zeros, ones and weight.
+    """
+
+    def __init__(self, nodes: pd.DataFrame):
+        self.zeros, self.ones, self.stop = (np.zeros((2, 256, 256)) for _ in range(3))
+        at = nodes["last"].to_numpy(), nodes["node"].to_numpy()
+        mixed = np.zeros((256, 256))
+        self.zeros[1][at], self.ones[1][at] = nodes["zeros"], nodes["ones"]
+        own = _estimate(nodes["zeros"].to_numpy(np.float64), nodes["ones"].to_numpy(np.float64))
+        mixed[at], self.stop[1][at] = _mixed(own, nodes["weight"].to_numpy())
+        # Every context of no bytes is the same one.
+        self.zeros[0], self.ones[0] = self.zeros[1].sum(0), self.ones[1].sum(0)
+        self.stop[0] = _mixed(_estimate(self.zeros[0, 0], self.ones[0, 0]), mixed.sum(0))[1]
+
+
+def _upward(levels: list[_Level], bit: int) -> tuple[list[tuple], list[np.ndarray], np.ndarray]:
+    """(nodes of each level, shares of stopping there, log probabilities at the highest level)."""
+    nodes = [level.split(bit) for level in levels]
+    _, zeros, ones, _ = nodes[-1]
+    below, stops = _estimate(zeros, ones), [np.ones(len(zeros))]
+    # From the deepest contexts up: weigh stopping here against looking further back.
+    for (at, zeros, ones, _), (_, _, _, child) in zip(nodes[-2::-1], nodes[:0:-1]):
+        further = np.bincount(at[child], weights=below, minlength=len(zeros))
+        below, stop = _mixed(_estimate(zeros, ones), further)
+        stops.append(stop)
+    return nodes, stops[::-1], below
+
+
+def _node(codes: np.ndarray, bit: int) -> np.ndarray:
+    """The bits of each code's last byte before ``bit``, after a leading one."""
+    return (1 << bit) | ((codes & np.uint64(255)) >> np.uint64(8 - bit)).astype(np.int64)
+
+
+def subtree_weights(codes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """Counts and log probabilities at depth 2, for codes whose last two bytes of context are the same."""
+    levels = [_Level(codes, counts, depth) for depth in range(2, DEPTH + 1)]
+    found = []
+    for bit in range(8):
+        nodes, _, weight = _upward(levels, bit)
+        _, zeros, ones, passing = nodes[0]
+        last = ((codes[passing] >> np.uint64(8)) & np.uint64(255)).astype(np.int64)
+        found.append(pd.DataFrame({"last": last, "node": _node(codes[passing], bit), "zeros": zeros, "ones": ones, "weight": weight}))
+    return pd.concat(found)
+
+
+def byte_costs(codes: np.ndarray, counts: np.ndarray, top: Top) -> np.ndarray:
     """Natural log probability of the last byte of each code after the bytes before it.
 
-    ``codes`` are distinct and hold every string with the same last byte of
-    context, so their whole subtree of contexts is here; ``counts`` may be 0.
+    ``codes`` are distinct and hold every string with the same last two bytes
+    of context, so their whole subtree of contexts is here; ``counts`` may be
+    0.  ``top`` has the depths above it.
     """
     total = np.zeros(len(codes))
-    byte = (codes & np.uint64(255)).astype(np.int64)
-    context = codes >> np.uint64(8)
+    last = ((codes >> np.uint64(8)) & np.uint64(255)).astype(np.int64)
+    levels = [_Level(codes, counts, depth) for depth in range(2, DEPTH + 1)]
     for bit in range(8):
-        one = (byte >> (7 - bit)) & 1
-        node = (1 << bit) | (byte >> (8 - bit))
-        levels = []
-        for depth in range(1, DEPTH + 1):
-            suffix = context & np.uint64((1 << (8 * depth)) - 1)
-            keys, at = np.unique(suffix << np.uint64(8) | node.astype(np.uint64), return_inverse=True)
-            ones = np.bincount(at, weights=counts * one, minlength=len(keys))
-            zeros = np.bincount(at, weights=counts * (1 - one), minlength=len(keys))
-            levels.append((at, zeros, ones, _estimate(zeros, ones)))
-        # From the deepest contexts up: weigh stopping here against looking further back.
-        stops: list[np.ndarray] = [np.zeros(0)] * DEPTH
-        below = levels[-1][3]
-        for depth in range(DEPTH - 2, -1, -1):
-            at, _, _, own = levels[depth]
-            child = levels[depth + 1][0]
-            first = np.zeros(len(below), np.int64)
-            first[child] = at  # each child's parent
-            further = np.bincount(first, weights=below, minlength=len(own))
-            mixed = np.logaddexp(_LOG_HALF + own, _LOG_HALF + further)
-            stops[depth] = np.exp(_LOG_HALF + own - mixed)
-            below = mixed
-        stops[-1] = np.ones(len(levels[-1][3]))
+        one = ((codes >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
         chance, left = np.zeros(len(codes)), np.ones(len(codes))
-        for (at, zeros, ones, _), stop in zip(levels, stops):
-            same = np.where(one, ones[at], zeros[at])
-            chance += left * stop[at] * (same + 0.5) / (zeros[at] + ones[at] + 1)
-            left *= 1 - stop[at]
+
+        def add(zeros: np.ndarray, ones: np.ndarray, stop: np.ndarray, at) -> None:
+            nonlocal chance, left
+            both = zeros + ones + 1
+            chance += left * np.where(one, (stop * (ones + 0.5) / both)[at], (stop * (zeros + 0.5) / both)[at])
+            left *= (1 - stop)[at]
+
+        for depth in (0, 1):
+            add(top.zeros[depth], top.ones[depth], top.stop[depth], (last, _node(codes, bit)))
+        nodes, stops, _ = _upward(levels, bit)
+        for (at, zeros, ones, _), stop in zip(nodes, stops):
+            add(zeros, ones, stop, at)
         total += np.log(chance)
     return total
 
 
-def _costs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    costs = byte_costs(group["value"].to_numpy().astype(np.uint64), group["learned"].to_numpy())
-    return group[["kind", "value", "learned"]].assign(cost=costs / _LOG10)
+def _weighed(table: pa.Table) -> pa.Table:
+    codes = table["value"].to_numpy().view(np.uint64)
+    return pa.Table.from_pandas(subtree_weights(codes, table["learned"].to_numpy()), preserve_index=False)
+
+
+def _string_costs(strings: DataFrame) -> DataFrame:
+    """(kind, value, learned, cost) of every byte string in ``strings``."""
+    # All contexts that end in the same two bytes form a subtree.
+    subtree = F.shiftright("value", 8).bitwiseAND(F.lit(0xFFFF)).alias("subtree")
+    nodes = (
+        strings.groupBy(subtree)
+        .applyInArrow(_weighed, "last long, node long, zeros double, ones double, weight double")
+        .groupBy("last", "node")
+        .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weight")])
+    )
+    # At most 255 nodes for each of 256 bytes.
+    top = Top(nodes.toPandas())
+
+    def costs(table: pa.Table) -> pa.Table:
+        found = byte_costs(table["value"].to_numpy().view(np.uint64), table["learned"].to_numpy(), top)
+        return table.select(["kind", "value", "learned"]).append_column("cost", pa.array(found / _LOG10))
+
+    return strings.groupBy(subtree).applyInArrow(costs, "kind int, value long, learned long, cost double")
 
 
 def _added(tables: list[pa.Table]) -> pa.Table:
@@ -193,12 +280,14 @@ def _counted(key: tuple, table: pa.Table) -> pa.Table:
 
 def _scored(key: tuple, docs: pa.Table, costs: pa.Table) -> pa.Table:
     """Adds up the costs of each text's words and byte strings."""
+    kinds, values, prices, is_known = (costs[c].to_numpy() for c in ("kind", "value", "cost", "known"))
+    del costs
     tables = []
     for kind in (0, 1):
-        own = costs.filter(pc.equal(costs["kind"], kind))
-        values = own["value"].to_numpy().astype(np.uint64)
-        order = np.argsort(values)
-        tables.append((Lookup(values[order]), own["cost"].to_numpy()[order], own["known"].to_numpy()[order]))
+        at = np.flatnonzero(kinds == kind).astype(np.int32)
+        at = at[np.argsort(values[at].view(np.uint64))]
+        tables.append((Lookup(values[at].view(np.uint64)), prices[at], is_known[at] if kind else None))
+    del kinds, values, prices, is_known, at
     (codes, code_costs, _), (words, word_costs, known) = tables
     out = []
     for batch in texts.slices(docs.combine_chunks().to_batches(), limit=SCORED_BYTES):
@@ -243,10 +332,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def share(count: Column) -> Column:
         return F.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
 
-    # All contexts that end in one byte form a subtree, whose size the model's depth bounds.
-    last = F.shiftright("value", 8).bitwiseAND(F.lit(255))
     costs = (
-        sums.where("kind = 0").groupBy(last.alias("last")).applyInPandas(_costs, "kind int, value long, learned long, cost double")
+        _string_costs(sums.where("kind = 0"))
         .unionByName(sums.where("kind = 1").withColumn("cost", share(F.col("learned"))))
         .select("kind", "value", "cost", (F.col("learned") > 0).alias("known"))
     )
