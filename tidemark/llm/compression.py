@@ -257,7 +257,7 @@ def _string_costs(strings: DataFrame) -> DataFrame:
 
 def _added(tables: list[pa.Table]) -> pa.Table:
     """One table of counts with every kind and value once."""
-    whole = pa.concat_tables(tables).group_by(["kind", "value"]).aggregate([("learned", "sum")])
+    whole = pa.concat_tables(tables).group_by(["kind", "value"], use_threads=False).aggregate([("learned", "sum")])
     return whole.select(["kind", "value", "learned_sum"]).rename_columns(["kind", "value", "learned"])
 
 
@@ -273,7 +273,11 @@ def _counted(key: tuple, table: pa.Table) -> pa.Table:
         # Merging now and then keeps the counts of a few slices in memory, not those of all.
         if len(found) > MERGED_TABLES:
             found = [_added(found)]
+            pa.default_memory_pool().release_unused()
     whole = _added(found)
+    del found
+    # Workers wait for their next task with what they hold, so give back what the merging took.
+    pa.default_memory_pool().release_unused()
     part = pa.array(np.full(len(whole), key[0].as_py(), np.int32))
     return pa.table({"part": part, "kind": whole["kind"], "value": whole["value"], "learned": whole["learned"]})
 
