@@ -139,3 +139,12 @@ def test_counts_that_stopped_rule_nothing_out():
     size = 100_000 * similarity.GROUPS
     assert similarity.CountTree.enough(count, size, count[None], np.array([size])).all()
     assert not similarity.CountTree.enough(count[:2] // 60, 70_000, count[None, :2], np.array([60_000])).any()
+
+
+def test_partners_are_found_without_broadcasts(spark):
+    """Made-up sets: the first two share their shingles, the third shares none."""
+    every = spark.createDataFrame([(1, [5, 6, 7]), (2, [5, 6, 7]), (3, [8, 9])], "doc_id long, low array<long>")
+    classes = spark.createDataFrame([(1, 3), (2, 3), (3, 2)], "leader long, n_shingles long")
+    found = similarity.with_partners(every, classes)
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 2]
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
