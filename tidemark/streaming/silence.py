@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.curate import clean_bars
@@ -49,36 +49,36 @@ def _follow(came: DataFrame, state: DataFrame, arrivals: list[dict], max_days: i
 
     Silence takes up the end of a stretch: it starts when the newest date of all has moved on far enough.
     """
-    order = came.sparkSession.createDataFrame(
-        [(k, a["snapshot"]) for k, a in enumerate(arrivals)], "start int, snapshot string"
-    )
-    came = came.join(F.broadcast(order), "snapshot")
+    steps = F.broadcast(came.sparkSession.createDataFrame(
+        [(k, a["snapshot"], a["fetched_at"], a["newest"]) for k, a in enumerate(arrivals)],
+        "at int, snapshot string, fetched_at timestamp, newest date",
+    ))
+    came = came.join(steps.select("snapshot", F.col("at").alias("start")), "snapshot")
     stretches = state.select("symbol", F.lit(-1).alias("start"), "last_date", "alert").unionByName(
         came.select("symbol", "start", "last_date", F.lit(None).cast("string").alias("alert"))
     )
     by_symbol = Window.partitionBy("symbol").orderBy("start")
     so_far = by_symbol.rowsBetween(Window.unboundedPreceding, 0)
-    steps = F.array(*[
-        F.struct(F.lit(k).alias("at"), F.lit(a["newest"]).cast("date").alias("newest"), F.lit(a["snapshot"]).alias("snapshot"),
-                 F.lit(a["fetched_at"]).cast("timestamp").alias("fetched_at"))
-        for k, a in enumerate(arrivals)
-    ])
-
-    def silences(step: Column) -> Column:
-        inside = (step["at"] >= F.col("start")) & (step["at"] < F.col("end"))
-        return inside & (F.datediff(step["newest"], F.col("last_date")) > max_days)
-
+    # The newest date of all never goes back, so each date has one step from which on it lies too far behind.
+    behind = (
+        stretches.select("last_date").distinct()
+        .join(steps, F.datediff("newest", "last_date") > max_days)
+        .groupBy("last_date").agg(F.min("at").alias("behind"))
+    )
     return (
         stretches.withColumn("last_date", F.max("last_date").over(so_far))
         .withColumn("end", F.coalesce(F.lead("start").over(by_symbol), F.lit(len(arrivals))))
-        .withColumn("silent", F.get(F.filter(steps, silences), F.lit(0)))
+        .join(F.broadcast(behind), "last_date", "left")
+        .withColumn("at", F.when(F.col("behind") < F.col("end"), F.greatest("start", "behind")))
+        .join(F.broadcast(steps.select("at", F.struct("at", "snapshot", "fetched_at").alias("silent"))), "at", "left")
+        .join(F.broadcast(steps.select(F.col("at").alias("start"), F.col("snapshot").alias("came_with"))), "start", "left")
         .withColumn("was_silent", F.coalesce(F.lag(F.col("silent").isNotNull() | F.col("alert").isNotNull()).over(by_symbol), F.lit(False)))
         .withColumn("goes_on", F.col("was_silent") & (F.col("silent.at") == F.col("start")))
         .withColumn("opened", F.col("silent").isNotNull() & F.col("alert").isNull() & ~F.coalesce("goes_on", F.lit(False)))
         .withColumn("alert", F.last(F.when(F.col("opened"), F.col("silent.snapshot")).otherwise(F.col("alert")), ignorenulls=True).over(so_far))
         .withColumn("ended", F.col("was_silent") & ~F.coalesce("goes_on", F.lit(False)))
         .withColumn("ended_alert", F.when(F.col("ended"), F.lag("alert").over(by_symbol)))
-        .withColumn("ended_by", F.when(F.col("ended"), F.get(steps, F.col("start"))["snapshot"]))
+        .withColumn("ended_by", F.when(F.col("ended"), F.col("came_with")))
         .withColumn("is_last", F.lead("start").over(by_symbol).isNull())
     )
 
