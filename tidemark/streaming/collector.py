@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import categories
 from tidemark.sinks.versions import path_exists
 from tidemark.sources.raw import RAW_FIELDS
+from tidemark.streaming.snapshots import ANNOUNCEMENTS_AT_ONCE
 
 QUOTES_SCHEMA = (
     "date timestamp, symbols array<string>, open array<double>, high array<double>, low array<double>, "
@@ -47,8 +48,8 @@ def land_quotes_stream(spark: SparkSession, quotes_root: str, announced: str, sy
                        raw_root: str, arrivals: str, job_dir: str) -> None:
     """Land every announced batch of quotes as a snapshot under ``raw_root`` and announce it in ``arrivals``.
 
-    Quotes are reshaped and labelled as a collection run does.  Later batches get greater names; those of one announcement
-    follow the order of their ids.  A batch without rows lands nothing.
+    Quotes are reshaped and labelled as a collection run does.  Later batches get greater names; those that arrived
+    together follow the order of their ids.  A batch without rows lands nothing.
     """
 
     def handle(announcement: DataFrame, batch_id: int) -> None:
@@ -71,7 +72,7 @@ def land_quotes_stream(spark: SparkSession, quotes_root: str, announced: str, sy
         announce_once(spark, arrivals, f"quotes-{batch_id:08d}", [{"entry": entry} for entry in landed])
 
     query = (
-        spark.readStream.schema("batch string, arrived string").option("maxFilesPerTrigger", 1).json(announced)
+        spark.readStream.schema("batch string, arrived string").option("maxFilesPerTrigger", ANNOUNCEMENTS_AT_ONCE).json(announced)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{job_dir}/checkpoint")
         .trigger(availableNow=True)
