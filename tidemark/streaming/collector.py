@@ -8,7 +8,6 @@ replaces its own snapshot and is not announced twice.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import categories
 from tidemark.sinks.versions import path_exists
 from tidemark.sources.raw import RAW_FIELDS
-from tidemark.streaming.snapshots import ANNOUNCEMENTS_AT_ONCE
+from tidemark.streaming.snapshots import ANNOUNCEMENTS_AT_ONCE, announce_once
 
 QUOTES_SCHEMA = (
     "date timestamp, symbols array<string>, open array<double>, high array<double>, low array<double>, "
@@ -25,19 +24,6 @@ QUOTES_SCHEMA = (
 )
 
 
-def announce_once(spark: SparkSession, arrivals: str, name: str, rows: list[dict]) -> None:
-    """Write an announcement under its own name, complete or not at all; one that exists stays as it is."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    final, draft = hadoop.Path(f"{arrivals}/{name}.json"), hadoop.Path(f"{arrivals}/_{name}.json")
-    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(final):
-        return
-    out = fs.create(draft, True)
-    out.write(bytearray("".join(json.dumps(row) + "\n" for row in rows).encode()))
-    out.close()
-    fs.rename(draft, final)
-
-
 def announce_quotes(spark: SparkSession, arrivals: str, batches: list[str], arrived: datetime) -> None:
     """Tell the collector that these provider batches (``batch=<id>`` folders of quotes) are complete."""
     stamp = arrived.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
