@@ -138,3 +138,13 @@ def test_reading_one_event_phase_prunes_partitions(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "keep" in plan.split("PartitionFilters")[1]
     assert sorted(r["date"].day for r in one.collect()) == [6, 7]
+
+
+def test_rows_of_withdrawn_runs_are_left_out_without_a_shuffle(spark):
+    # Made-up rows and run names.
+    rows = spark.range(100).selectExpr("id", "concat('run', id % 4) as snapshot")
+    gone = spark.createDataFrame([("run1",)], "snapshot string")
+    assert upsert._without(rows, None) is rows
+    kept = upsert._without(rows, gone)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 75
