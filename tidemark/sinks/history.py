@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.curate import VALUE_FIELDS, clean_bars, fill_missing_category, keep_latest
 from tidemark.sinks.versions import path_exists
+from tidemark.sources.workspace import stored_once
 
 VALUES = [*VALUE_FIELDS, "category"]
 STORED_SCHEMA = (
@@ -32,7 +33,9 @@ def extend_bar_history(spark: SparkSession, raw: DataFrame, table: str) -> None:
     Snapshots must be loaded in order of their names, any number at a time.
     """
     rows = fill_missing_category(keep_latest(clean_bars(raw), ("symbol", "date", "snapshot")))
-    rows = rows.select("symbol", "date", *VALUES, F.col("snapshot").alias("valid_from"), F.year("date").alias("year")).checkpoint()
+    rows = stored_once(
+        rows.select("symbol", "date", *VALUES, F.col("snapshot").alias("valid_from"), F.year("date").alias("year")), "versions"
+    )
     years = [r["year"] for r in rows.select("year").distinct().collect()]
     # The version that counts for each bar so far; only years that the new bars fall in are read.
     current = _stored(spark, table).where(F.col("year").isin(years)).groupBy("symbol", "date", "year").agg(
