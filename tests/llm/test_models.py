@@ -73,6 +73,20 @@ def test_learning_from_texts_that_open_alike(make_docs):
     assert [s >= 0.5 for s in scores] == [True, False]
 
 
+def test_rare_insults_among_many_texts(spark, make_docs):
+    # Made-up texts; each of a hundred made-up words stands for a toxic label in three of them.
+    letters = "translate({}, '0123456789abcdef', 'bcdfghjklmnpqrst')"
+    word = letters.format("substr(md5(cast(id % 20000 as string)), 1, 9)")
+    labels = spark.range(60_000).selectExpr(
+        "id as doc_id", "cast(id % 200 = 0 as int) as toxic",
+        f"concat('they read ', {letters.format('cast(id as string)')}, if(id % 200 = 0, concat(' ', {word}), '')) as text",
+    )
+    insults = [r["w"] for r in spark.range(0, 20_000, 200).selectExpr(f"{word} as w").collect()]
+    asked = make_docs([f"what a {w}" for w in insults] + ["what a day"])
+    scores = [r["score"] for r in toxicity.score_toxicity(asked, toxicity.learn(labels)).orderBy("doc_id").collect()]
+    assert [s >= 0.5 for s in scores] == [True] * 100 + [False]
+
+
 def test_learning_from_nothing(make_docs):
     empty = make_docs(["x"]).selectExpr("doc_id", "text", "1 as toxic").limit(0)
     assert toxicity.score_toxicity(make_docs(["some text"]), toxicity.learn(empty)).count() == 1

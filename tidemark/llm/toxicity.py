@@ -12,22 +12,19 @@ from labelled texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm import text as texts
 from tidemark.sources.workspace import fresh_dir
 
-#: Labelled texts that the signs are learned from, about; more are thinned by a hash of their ids.
-TRAINING_TEXTS = 20_000
 #: Bytes of text whose words are restored together.
 SLICE_BYTES = 2 << 20
-#: Signs kept at most, the strongest first.
-MOST_SIGNS = 50_000
 #: Standard errors by which a sign's log odds must exceed `LEAST_ODDS`.
 MARGIN, LEAST_ODDS = 2.5, 1.0
 #: Numbers of first letters that count as signs beside the whole word.
@@ -96,25 +93,43 @@ def readings(word: str, model: np.ndarray, every: bool = False) -> Iterator[tupl
         paths, at = reached, end
 
 
+def word_keys(word: str) -> Column:
+    """The number that stands for each word of a column, as in `Speller.cost`."""
+    return F.conv(F.substring(F.md5(word), 1, 15), 16, 10).cast("long")
+
+
 class Speller:
-    """Finds the plain words behind spellings, by a character model and the counts of known words."""
+    """Finds the plain words behind spellings, by a character model and the counts of known words.
+
+    Words are known by ``keys``, numbers of 60 bits, so that a large vocabulary takes 16 bytes a word.
+    """
 
-    def __init__(self, model: np.ndarray, counts: dict[str, int]):
+    def __init__(self, model: np.ndarray, keys: np.ndarray, counts: np.ndarray):
         self.model = model
-        self.unknown = float(np.log(sum(counts.values()) + 1))
-        self.costs = {word: self.unknown - float(np.log(count)) for word, count in counts.items()}
+        self.unknown = float(np.log(counts.sum() + 1))
+        order = np.argsort(keys)
+        self.keys, self.costs = keys[order], self.unknown - np.log(counts[order])
         self.seen: dict[bytes, list[bytes]] = {}
 
+    def cost(self, word: str) -> float | None:
+        """How rare a known word is; nothing for an unknown one."""
+        key = int(md5(word.encode(), usedforsecurity=False).hexdigest()[:15], 16)
+        at = int(self.keys.searchsorted(key))
+        return float(self.costs[at]) if at < len(self.keys) and self.keys[at] == key else None
+
     def parted(self, letters: str) -> list[str]:
         """The likeliest words behind letters that were set apart, whose edges are unknown."""
         best = [(0.0, 0, "")] + [(np.inf, 0, "")] * len(letters)
         for start in range(len(letters)):
             for length, cost, plain in readings(letters[start : start + LONGEST], self.model, every=True):
                 spelt = letters[start : start + length]
-                if spelt in self.costs:
+                known = self.cost(spelt)
+                if known is not None:
                     plain = spelt
+                elif plain != spelt:
+                    known = self.cost(plain)
                 # A character alone is a word as it was written, so it needn't be known.
-                total = best[start][0] + self.costs.get(plain, cost + self.unknown * (length > 1))
+                total = best[start][0] + (cost + self.unknown * (length > 1) if known is None else known)
                 if total < best[start + length][0]:
                     best[start + length] = total, start, plain
         words, end = [], len(letters)
@@ -254,23 +269,17 @@ def _sums(frame: DataFrame, count, schema: str) -> DataFrame:
 
 
 def learn(labelled: DataFrame) -> Scorer:
-    """Learn signs of toxicity from texts (doc_id, text, toxic).
+    """Learn signs of toxicity from all texts given (text, toxic).
 
     Equal texts with one label count once, so that copies don't turn their
     own rare words into signs.  Rows without a text or a label are ignored.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
-    sample = (
-        rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
-        .select("text", (F.col("toxic") > 0).alias("toxic"))
-        .distinct()
-    )
-    # Every step below reads the sample, so it is joined with its texts once.
+    # Every step below reads these texts, so they are joined with their labels once.
     spark = labelled.sparkSession
-    folder = f"{fresh_dir(spark, 'toxicity')}/sample"
-    sample.write.parquet(folder)
-    sample = spark.read.schema("text string, toxic boolean").parquet(folder)
+    folder = f"{fresh_dir(spark, 'toxicity')}/examples"
+    rows.select("text", (F.col("toxic") > 0).alias("toxic")).distinct().write.parquet(folder)
+    examples = spark.read.schema("text string, toxic boolean").parquet(folder)
     schema = "key long, toxic long, clean long"
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,15 +290,16 @@ def learn(labelled: DataFrame) -> Scorer:
         yield pa.RecordBatch.from_pydict({"key": used, "toxic": total[used], "clean": np.zeros(len(used), np.int64)})
 
     counts = np.zeros(SYMBOLS**3)
-    for row in _sums(sample, trigrams, schema).collect():
+    for row in _sums(examples, trigrams, schema).collect():
         counts[row["key"]] = row["toxic"]
     # Words seen once are often misspelt, so they count as unknown.
     known = (
-        sample.select(F.explode(F.split(F.lower("text"), r"""[\s.,!?;:"'()\[\]]+""")).alias("word"))
+        examples.select(F.explode(F.split(F.lower("text"), r"""[\s.,!?;:"'()\[\]]+""")).alias("word"))
         .where(F.length("word").between(1, LONGEST))
-        .groupBy("word").count().where("count > 1").toArrow()
+        .groupBy("word").count().where("count > 1")
+        .select(word_keys("word"), "count").toArrow()
     )
-    speller = Speller(character_model(counts), dict(zip(*(c.to_pylist() for c in known.columns))))
+    speller = Speller(character_model(counts), *(c.to_numpy() for c in known.columns))
     shared = labelled.sparkSession.sparkContext.broadcast(speller)
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,19 +314,17 @@ def learn(labelled: DataFrame) -> Scorer:
             every = np.bincount(inverse, minlength=len(keys))
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "toxic": bad, "clean": every - bad})
 
-    totals = sample.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
+    totals = examples.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - float(np.log((totals["toxic"] + 1) / (totals["clean"] + 1)))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     found = (
-        _sums(sample, signs, schema)
+        _sums(examples, signs, schema)
         .where("toxic > 1")
-        .select("key", odds.alias("odds"), (odds - MARGIN * error).alias("sure"))
-        .where(F.col("sure") > LEAST_ODDS)
-        .orderBy(F.desc("sure"), "key")
-        .limit(MOST_SIGNS)
-        .collect()
+        .where(odds - MARGIN * error > LEAST_ODDS)
+        .select("key", odds)
+        .toArrow()
     )
-    scorer = Scorer(speller, np.array([r["key"] for r in found], np.int64).view(np.uint64), np.array([r["odds"] for r in found]))
+    scorer = Scorer(speller, found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy())
 
     learned = labelled.sparkSession.sparkContext.broadcast(scorer)
 
@@ -328,7 +336,7 @@ def learn(labelled: DataFrame) -> Scorer:
                 "toxic": toxic, "clean": 1 - toxic,
             })
 
-    points = _sums(sample, curve, schema).collect()
+    points = _sums(examples, curve, schema).collect()
     if points:
         evidence, toxic, clean = np.array([[r["key"] / 10, r["toxic"], r["clean"]] for r in points], float).T
         scorer.fit_curve(evidence, toxic / (toxic + clean), toxic + clean)
