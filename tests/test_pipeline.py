@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +186,23 @@ def test_only_missing_days_are_collected_and_existing_bars_stay(spark, config_di
     assert fill(2) == set()
     stored = {(r["symbol"], r["date"].day, r["close"], r["category"]) for r in upsert.read_stored(spark, f"{base}/prices").collect()}
     assert stored == expected | {(s, d, 9.0, "kept") for s, d in kept}
+
+
+def test_many_gaps_take_little_memory(spark):
+    from tidemark.sources.provider import fetch_missing_bars
+
+    class Meter:
+        """Answers each request with the memory, in MB, that its process holds."""
+
+        def fill(self, wanted):
+            with open("/proc/self/status") as file:
+                used = next(int(line.split()[1]) for line in file if line.startswith("VmRSS")) / 1024
+            return pd.DataFrame({"date": ["2020-01-01"], "volume": [used], "symbol": [min(wanted)]})
+
+    missing = spark.range(2_500).selectExpr(
+        "id as position", "concat('S', id) as symbol",
+        "transform(sequence(1, 1500), k -> struct(date_add(date'2000-01-01', 7 * k) as first, date_add(date'2000-01-01', 7 * k + 1) as last)) as ranges",
+    )
+    answers = fetch_missing_bars(missing, Meter(), concurrency=1).toPandas()
+    assert len(answers) == 500
+    assert answers["volume"].max() < 700

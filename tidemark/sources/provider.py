@@ -19,6 +19,7 @@ import sys
 import time
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,25 @@ def long_answer(got: pd.DataFrame | None, symbols: list[str]) -> pd.DataFrame |
 
 
 def _fetch_batches(ask, pause_seconds):
-    """Asks once for each row of requests; ``ask`` gets the row's symbols and what is wanted of them."""
+    """Asks once for each row of requests; ``ask`` gets the row's symbols and what is wanted of them.
 
-    def run(frames):
+    A history can have thousands of gaps, so only one request at a time is turned into Python objects.
+    """
+    kinds = {"date": pa.date32(), "symbol": pa.string()}
+    schema = pa.schema([(name, kinds.get(name, pa.float64())) for name in BAR_COLUMNS])
+
+    def run(batches):
         first = True
-        for pdf in frames:
-            for wanted in pdf["wanted"]:
+        for batch in batches:
+            for place in range(batch.num_rows):
+                wanted = batch.column("wanted").slice(place, 1).to_pandas()[0]
                 if not first and pause_seconds:
                     time.sleep(pause_seconds)
                 first = False
                 symbols = [w["symbol"] for w in wanted]
                 got = long_answer(ask(symbols, wanted), symbols)
                 if got is not None:
-                    yield got
+                    yield pa.RecordBatch.from_pandas(got, schema=schema, preserve_index=False)
 
     return run
 
@@ -88,7 +95,7 @@ def fetch_daily_bars(symbols: DataFrame, provider, start: str, end: str, batch_s
     where positions have gaps), requested together in position order.
     """
     requests = _batched(symbols, batch_size, concurrency)
-    return requests.mapInPandas(_fetch_batches(lambda names, _: provider(names, start, end), pause_seconds), BAR_SCHEMA)
+    return requests.mapInArrow(_fetch_batches(lambda names, _: provider(names, start, end), pause_seconds), BAR_SCHEMA)
 
 
 def fetch_missing_bars(missing: DataFrame, provider, batch_size: int = 5, concurrency: int = 4,
@@ -98,7 +105,7 @@ def fetch_missing_bars(missing: DataFrame, provider, batch_size: int = 5, concur
     def ask(names, wanted):
         return provider.fill({w["symbol"]: [(r["first"], r["last"]) for r in w["ranges"]] for w in wanted})
 
-    return _batched(missing, batch_size, concurrency, "ranges").mapInPandas(_fetch_batches(ask, pause_seconds), BAR_SCHEMA)
+    return _batched(missing, batch_size, concurrency, "ranges").mapInArrow(_fetch_batches(ask, pause_seconds), BAR_SCHEMA)
 
 
 class FileQuoteProvider:
