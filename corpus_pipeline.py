@@ -16,7 +16,7 @@ from tidemark.sources.workspace import fresh_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, doesn't reject."""
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    scorer = toxicity.learn(toxicity.labelled_texts(docs, labels))
+    scorer = toxicity.learn(toxicity.labelled_texts(docs, labels), distinct=True)
     # A column of the documents that is called score must come through as it was.
     scored = toxicity.score_toxicity(docs.withColumnRenamed("score", "given_score"), scorer).where("score < 0.5")
     return scored.drop("score").withColumnRenamed("given_score", "score").select(*docs.columns)

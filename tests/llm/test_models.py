@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import language, text, toxicity, urls
 
@@ -87,6 +88,15 @@ def test_rare_insults_among_many_texts(spark, make_docs):
     assert [s >= 0.5 for s in scores] == [True] * 100 + [False]
 
 
+def test_equal_texts_with_one_label_come_once(spark, make_docs):
+    docs = make_docs(["same"] * 40 + ["other", None, ""] * 10)
+    docs = docs.union(docs).union(docs.where("doc_id < 30").withColumn("text", F.lit("second text of an id")))
+    labels = docs.select("doc_id", F.expr("if(doc_id % 7 = 0, null, doc_id % 2)").alias("toxic"))
+    found = toxicity.labelled_texts(docs, labels)
+    plain = docs.where("crc32(cast(doc_id as string)) % 5 <> 0 AND text IS NOT NULL").join(labels.where("toxic IS NOT NULL"), "doc_id")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.select("text", "toxic").distinct().collect()))
+
+
 def test_learning_from_nothing(make_docs):
     empty = make_docs(["x"]).selectExpr("doc_id", "text", "1 as toxic").limit(0)
     assert toxicity.score_toxicity(make_docs(["some text"]), toxicity.learn(empty)).count() == 1

@@ -268,17 +268,20 @@ def _sums(frame: DataFrame, count, schema: str) -> DataFrame:
     return frame.mapInArrow(count, schema).groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn(labelled: DataFrame) -> Scorer:
+def learn(labelled: DataFrame, distinct: bool = False) -> Scorer:
     """Learn signs of toxicity from all texts given (text, toxic).
 
     Equal texts with one label count once, so that copies don't turn their
-    own rare words into signs.  Rows without a text or a label are ignored.
+    own rare words into signs.  With ``distinct`` the caller has seen to that,
+    as `labelled_texts` does, and the texts needn't be exchanged to compare
+    them.  Rows without a text or a label are ignored.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
+    rows = rows.select("text", (F.col("toxic") > 0).alias("toxic"))
     # Every step below reads these texts, so they are joined with their labels once.
     spark = labelled.sparkSession
     folder = f"{fresh_dir(spark, 'toxicity')}/examples"
-    rows.select("text", (F.col("toxic") > 0).alias("toxic")).distinct().write.parquet(folder)
+    (rows if distinct else rows.distinct()).write.parquet(folder)
     examples = spark.read.schema("text string, toxic boolean").parquet(folder)
     schema = "key long, toxic long, clean long"
 
@@ -360,6 +363,15 @@ def score_toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels, without the share of documents held out for testing."""
-    training = docs.where(~texts.in_share("doc_id", 5, 0)).select("doc_id", "text")
-    return training.join(labels.select("doc_id", "toxic"), "doc_id")
+    """(text, toxic) without the share of documents held out for testing; equal texts with one label come once.
+
+    Digests of the texts meet the labels first and decide which document
+    stands for its copies, so that each text is exchanged no more than once.
+    """
+    training = docs.where(~texts.in_share("doc_id", 5, 0) & F.col("text").isNotNull()).select(
+        "doc_id", F.unhex(F.md5("text")).alias("digest"), "text"
+    )
+    toxic = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    chosen = training.select("doc_id", "digest").join(toxic, "doc_id").groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    # The digest is among the keys since an id may have several texts; repeated rows of one id meet in one task.
+    return training.join(chosen.hint("shuffle_hash"), ["doc_id", "digest"]).distinct().select("text", "toxic")
