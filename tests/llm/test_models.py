@@ -97,6 +97,16 @@ def test_equal_texts_with_one_label_come_once(spark, make_docs):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.select("text", "toxic").distinct().collect()))
 
 
+def test_toxicity_tasks_free_what_other_jobs_keep():
+    made = []
+    for _ in range(2):
+        text.kept("vocabulary", lambda: made.append(1))
+    assert len(made) == 1
+    assert list(toxicity._blocks(iter([]))) == []
+    text.kept("vocabulary", lambda: made.append(1))
+    assert len(made) == 2
+
+
 def test_learning_from_nothing(make_docs):
     empty = make_docs(["x"]).selectExpr("doc_id", "text", "1 as toxic").limit(0)
     assert toxicity.score_toxicity(make_docs(["some text"]), toxicity.learn(empty)).count() == 1

@@ -141,16 +141,9 @@ class Encoder:
         return b" ".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoder(vocabulary: str) -> Encoder:
     """The worker's encoder for this vocabulary, kept between tasks."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(vocabulary)
-    return _encoders[key]
+    return text.kept(("encoder", hash(vocabulary)), lambda: Encoder(vocabulary))
 
 
 def encoded_blocks(batches: Iterator[pa.RecordBatch], own: Encoder) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

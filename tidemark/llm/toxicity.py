@@ -23,8 +23,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tidemark.llm import text as texts
 from tidemark.sources.workspace import fresh_dir
 
-#: Bytes of text whose words are restored together.
-SLICE_BYTES = 2 << 20
+#: Bytes of text whose words are restored together; the arrays that describe each byte take many times as much memory.
+SLICE_BYTES = 512 << 10
 #: Standard errors by which a sign's log odds must exceed `LEAST_ODDS`.
 MARGIN, LEAST_ODDS = 2.5, 1.0
 #: Numbers of first letters that count as signs beside the whole word.
@@ -209,6 +209,11 @@ class Words:
         return np.concatenate(rows), words
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts.forget()
+    yield from texts.slices(batches, limit=SLICE_BYTES)
+
+
 def _signs(words: Words, speller: Speller) -> tuple[np.ndarray, np.ndarray]:
     """(row, sign) of every word and its first letters, restored words included."""
     rows, spellings = words.disguised()
@@ -287,7 +292,7 @@ def learn(labelled: DataFrame, distinct: bool = False) -> Scorer:
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, np.int64)
-        for block in texts.slices(batches, limit=SLICE_BYTES):
+        for block in _blocks(batches):
             total += Words(block.column("text")).trigrams()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"key": used, "toxic": total[used], "clean": np.zeros(len(used), np.int64)})
@@ -306,7 +311,7 @@ def learn(labelled: DataFrame, distinct: bool = False) -> Scorer:
     shared = labelled.sparkSession.sparkContext.broadcast(speller)
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in texts.slices(batches, limit=SLICE_BYTES):
+        for block in _blocks(batches):
             toxic = block.column("toxic").to_numpy(zero_copy_only=False)
             rows, found = _signs(Words(block.column("text")), shared.value)
             order = np.lexsort((rows, found))
@@ -332,7 +337,7 @@ def learn(labelled: DataFrame, distinct: bool = False) -> Scorer:
     learned = labelled.sparkSession.sparkContext.broadcast(scorer)
 
     def curve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in texts.slices(batches, limit=SLICE_BYTES):
+        for block in _blocks(batches):
             toxic = block.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "key": np.rint(np.minimum(learned.value.evidence(block.column("text")), 500) * 10).astype(np.int64),
@@ -356,7 +361,7 @@ def score_toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in texts.slices(batches, limit=SLICE_BYTES):
+        for block in _blocks(batches):
             yield block.append_column("score", pa.array(shared.value.score(block.column("text"))))
 
     return docs.mapInArrow(run, StructType([*docs.schema, StructField("score", DoubleType())]))
